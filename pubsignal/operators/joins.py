@@ -1,0 +1,25 @@
+"""Join helpers with an explicit, checked broadcast decision."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a lookup side that may be shipped to every executor.  Lookup rows
+# in this library are a few ids and a short value (< 64 bytes), so this
+# bounds a broadcast to a few tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
+                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join a large table to a lookup table.
+
+    The lookup side is counted first; it is broadcast only when it holds at
+    most ``max_rows`` rows.  Otherwise the join is left to a shuffle, where
+    adaptive execution splits skewed keys of the large side.
+    """
+    n = small.count()
+    if n <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on=on, how=how)
