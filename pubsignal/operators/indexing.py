@@ -2,14 +2,14 @@
 
 ``Window.orderBy`` without a partition moves every row to a single task.
 Instead the rows are range-partitioned by the sort key, each partition is
-numbered locally, and per-partition offsets (one small row per partition)
-are added back.  The sorted rows are checkpointed first, so the offsets and
+numbered locally, and per-partition offsets (one small row per partition,
+collected to the driver) are added back.  The sorted rows are checkpointed first, so the offsets and
 the local numbers come from the same materialised partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pubsignal.session import checkpointed
@@ -28,15 +28,13 @@ def with_global_index(df: DataFrame, order_cols: list[str], name: str = "idx") -
     )
     counts = sorted_rows.groupBy("_pid").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
-    )
-    # One row per partition: a tiny, bounded table, safe to window and broadcast.
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_pid", "_offset", "_first")
+    ).collect()
+    # One row per partition: a small table bounded by the partition count.
+    rows, offset = [], 0
+    for r in sorted(counts, key=lambda r: r["_pid"]):
+        rows.append((r["_pid"], offset, r["_first"]))
+        offset += r["_n"]
+    offsets = df.sparkSession.createDataFrame(rows, "_pid int, _offset bigint, _first bigint")
     return (
         sorted_rows.join(F.broadcast(offsets), "_pid")
         .withColumn(name, F.col("_offset") + F.col("_mid") - F.col("_first"))
