@@ -295,3 +295,33 @@ def play_model_auc(spark: SparkSession, data_dir: str, seed: int = SEED) -> Data
     pos = recommend.score_pairs(model, positives, "user_id", "artist_id")
     neg = recommend.score_pairs(model, negatives, "user_id", "artist_id")
     return evaluate.mean_auc(evaluate.auc_per_user(pos, neg))
+
+
+PLAY_TOP_K_FIXED_SQL = f"""
+WITH c AS ({CANONICAL_PLAYS_SQL}),
+u AS (SELECT user_id, {_factor_sql('u', 'user_id')} AS f FROM (SELECT DISTINCT user_id FROM c) x),
+i AS (SELECT artist_id, {_factor_sql('i', 'artist_id')} AS f FROM (SELECT DISTINCT artist_id FROM c) y),
+s AS (SELECT u.user_id, i.artist_id,
+             CAST(list_sum(list_transform(range(10), lambda j: u.f[j + 1] * i.f[j + 1])) AS BIGINT) AS score
+      FROM u CROSS JOIN i),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, artist_id) AS rank FROM s)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, artist_id, score FROM r WHERE rank <= 5
+"""
+
+
+ALIAS_CHAIN_RESOLUTION_SQL = f"""
+WITH RECURSIVE a AS ({ARTIST_ALIASES_SQL}),
+walk(alias_id, cur, hops, visited) AS (
+  SELECT alias_id, canonical_id, 1, [alias_id] FROM a
+  UNION ALL
+  SELECT w.alias_id, a.canonical_id, w.hops + 1, list_append(w.visited, w.cur)
+  FROM walk w JOIN a ON a.alias_id = w.cur
+  WHERE NOT list_contains(w.visited, w.cur)
+)
+SELECT alias_id, cur AS final_id, CAST(hops AS INTEGER) AS hops FROM walk
+WHERE cur NOT IN (SELECT alias_id FROM a)
+UNION ALL
+SELECT alias_id, list_min(visited[list_position(visited, cur):]) AS final_id,
+       CAST(NULL AS INTEGER) AS hops
+FROM walk WHERE list_contains(visited, cur)
+"""

@@ -126,3 +126,9 @@ def test_top_k_fixed_equals_brute_force(spark, sf001, split_rows):
         scored = sorted(((-sum(x * y for x, y in zip(fu, fi[a])), a) for a in items))[:5]
         want += [(u, r + 1, a, -s) for r, (s, a) in enumerate(scored)]
     assert_same_rows(got_rows, want)
+
+
+def test_top_k_and_chains_match_sql(spark, sf001, duck):
+    assert_matches(music.play_top_k_fixed(spark, sf001), duck, music.PLAY_TOP_K_FIXED_SQL)
+    assert_matches(music.alias_chain_resolution(spark, sf001), duck,
+                   music.ALIAS_CHAIN_RESOLUTION_SQL)
