@@ -138,10 +138,7 @@ FROM ({CANONICAL_PLAYS_SQL}) c
 
 
 def _fixed_score(user_side: str, item_side: str, user_col: str, item_col: str, seed=SEED):
-    return recommend.dot(
-        recommend.fixed_factors(F.col(user_col), user_side, seed),
-        recommend.fixed_factors(F.col(item_col), item_side, seed),
-    ).cast("bigint")
+    return recommend.fixed_score(F.col(user_col), user_side, F.col(item_col), item_side, seed)
 
 
 def play_pair_scores_fixed(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
