@@ -40,3 +40,12 @@ def test_idf_small(spark):
     tf = text_ops.term_frequency(docs, ["d"])
     w = {(r.d, r.term): r.tfidf for r in text_ops.tfidf(tf, text_ops.inverse_document_frequency(docs), ["d"]).collect()}
     assert abs(w[(1, "aa")] - 0.270310) < 1e-6
+
+
+def test_publisher_similarity_pairs(spark, sf001):
+    rows = pt.publisher_similarity(spark, sf001, min_cosine=0.3).collect()
+    assert rows
+    for r in rows:
+        assert 0.3 - 1e-9 <= r.cosine <= 1.0 + 1e-9 and r.publisher_a != r.publisher_b
+    pairs = [(r.publisher_a, r.publisher_b) for r in rows]
+    assert len(pairs) == len(set(pairs))
