@@ -20,6 +20,8 @@ def with_global_index(df: DataFrame, order_cols: list[str], name: str = "idx") -
 
     Rows must be unique on ``order_cols`` for the numbering to be unique.
     """
+    # The input feeds both the range sampling and the sorted write.
+    df = df.persist()
     sorted_rows = checkpointed(
         df.repartitionByRange(*order_cols)
         .sortWithinPartitions(*order_cols)
@@ -35,6 +37,7 @@ def with_global_index(df: DataFrame, order_cols: list[str], name: str = "idx") -
         rows.append((r["_pid"], offset, r["_first"]))
         offset += r["_n"]
     offsets = df.sparkSession.createDataFrame(rows, "_pid int, _offset bigint, _first bigint")
+    df.unpersist()
     return (
         sorted_rows.join(F.broadcast(offsets), "_pid")
         .withColumn(name, F.col("_offset") + F.col("_mid") - F.col("_first"))
