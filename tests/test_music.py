@@ -132,3 +132,21 @@ def test_top_k_and_chains_match_sql(spark, sf001, duck):
     assert_matches(music.play_top_k_fixed(spark, sf001), duck, music.PLAY_TOP_K_FIXED_SQL)
     assert_matches(music.alias_chain_resolution(spark, sf001), duck,
                    music.ALIAS_CHAIN_RESOLUTION_SQL)
+
+
+def test_auc_heavy_user_split_over_partitions(spark):
+    from pubsignal.operators import evaluate
+    import random
+    rnd = random.Random(3)
+    # Made-up scores: user 1 holds most rows, with ties and duplicates.
+    pos = [(1, float(rnd.randint(0, 50))) for _ in range(3000)] + [(2, 1.0), (2, 3.0), (3, 5.0)]
+    neg = [(1, float(rnd.randint(0, 50))) for _ in range(2000)] + [(2, 3.0), (2, 0.5)]
+    p = spark.createDataFrame(pos, "user_id bigint, score double").repartition(5)
+    n = spark.createDataFrame(neg, "user_id bigint, score double").repartition(3)
+    got = {r.user_id: r for r in evaluate.auc_per_user(p, n).collect()}
+    assert set(got) == {1, 2}
+    for u in (1, 2):
+        ps = [s for x, s in pos if x == u]
+        ns = [s for x, s in neg if x == u]
+        assert got[u].auc == pytest.approx(bf.auc(ps, ns), abs=1e-12)
+        assert (got[u].n_pos, got[u].n_neg) == (len(ps), len(ns))
