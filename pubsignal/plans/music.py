@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pubsignal.functions.hashing import hash_unit
 from pubsignal.operators import aliases as alias_ops
 from pubsignal.operators import evaluate, profile, recommend
-from pubsignal.session import load_table, run_dir
+from pubsignal.session import checkpointed, load_table, run_dir
 from pubsignal.sources import lines
 
 SEED = 42
@@ -192,7 +192,8 @@ def negative_samples(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
 
 
 def _validation_and_negatives(spark, data_dir, seed):
-    split = play_split(spark, data_dir, seed=seed)
+    # The split feeds training, positives and negatives: materialise it once.
+    split = checkpointed(play_split(spark, data_dir, seed=seed))
     positives = split.where(F.col("split") == "validation").select("user_id", "artist_id")
     negatives = evaluate.sample_negatives(positives, item_catalogue(spark, data_dir), seed,
                                           "user_id", "artist_id")
