@@ -176,3 +176,47 @@ def parse_keyed_text(lines: DataFrame, col: str = "value") -> DataFrame:
         F.substring_index(col, ",", 1).cast("bigint").alias("publisher_id"),
         F.expr(f"substr({col}, instr({col}, ',') + 1)").alias("text"),
     )
+
+
+def read_linkage(spark: SparkSession, path: str, header_marker: str = "id_1") -> DataFrame:
+    """Record-linkage CSV files (a file, folder or glob) to typed pairs.
+
+    Each file is a block: ``block_id`` is a hash of its path and ``line_id``
+    the row's position key within the scan.  Headers are dropped anywhere.
+    """
+    raw = spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.hash(F.col("_metadata.file_path")).alias("block_id"),
+        F.col("value").alias("line"),
+    )
+    return parse_linkage(raw, header_marker)
+
+
+def read_interactions(spark: SparkSession, path: str, sep: str = " ") -> DataFrame:
+    """Headerless ``user item count`` triples; a malformed line fails the job."""
+    df = spark.read.csv(path, schema="user_id INT, item_id INT, count BIGINT", sep=sep,
+                        mode="FAILFAST")
+    return df.select("user_id", "item_id", F.col("count").cast("double").alias("rating"))
+
+
+def read_site_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless ``website,advertiser,revenue`` CSV as implicit ratings."""
+    df = spark.read.csv(path, schema="user_id INT, item_id INT, rating DOUBLE", mode="FAILFAST")
+    return df
+
+
+def _file_lines(spark: SparkSession, path: str, file_name: str) -> DataFrame:
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"), F.lit(file_name).alias("file"),
+        F.col("value").alias("line"),
+    )
+
+
+def read_item_names(spark: SparkSession, path: str) -> DataFrame:
+    """An ``id<TAB>name`` file read with the artist-name rules."""
+    return parse_artist_names(_file_lines(spark, path, ARTIST_DATA_FILE))
+
+
+def read_aliases(spark: SparkSession, path: str) -> DataFrame:
+    """An ``alias<TAB>canonical`` file read with the alias rules."""
+    return parse_artist_aliases(_file_lines(spark, path, ARTIST_ALIAS_FILE))
