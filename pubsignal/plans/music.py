@@ -264,7 +264,8 @@ def train_play_model(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
 def named_recommendations(spark: SparkSession, data_dir: str, users: list[int] | None = None,
                           k: int = 5, seed: int = SEED) -> DataFrame:
     """For given users: the artists they played, by name, and the top-k
-    artists a model trained on all canonical plays recommends."""
+    artists a model trained on all canonical plays recommends; the report is
+    written to the shared folder and served from there."""
     plays = canonical_plays(spark, data_dir)
     if users is None:
         users = [most_active_user(_plays(spark, data_dir))]
@@ -280,7 +281,9 @@ def named_recommendations(spark: SparkSession, data_dir: str, users: list[int] |
         "user_id", F.lit("recommended").alias("kind"), F.col("rank").cast("int"),
         "artist_id", "name", "score",
     )
-    return history.unionByName(rec_rows)
+    path = os.path.join(run_dir(spark, "named_recommendations"), "report")
+    history.unionByName(rec_rows).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def play_model_auc(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
