@@ -97,10 +97,9 @@ DOCUMENT_IDF_SQL = _IDF_SQL
 
 def document_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF of each vocabulary term in each publisher document (sparse)."""
-    toks = publisher_tokens(spark, data_dir)
-    tf = text_ops.term_frequency(toks, DOC_KEYS)
-    idf = text_ops.inverse_document_frequency(toks)
-    return text_ops.tfidf(tf, idf, DOC_KEYS)
+    tf = text_ops.term_frequency(publisher_tokens(spark, data_dir), DOC_KEYS)
+    n_docs = publishers.publisher_documents(spark, data_dir).count()
+    return text_ops.tfidf(tf, text_ops.idf_from_counts(tf, n_docs), DOC_KEYS)
 
 
 DOCUMENT_TFIDF_SQL = f"""
@@ -140,9 +139,7 @@ def publisher_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     per_doc = desc.select(*DOC_KEYS, F.explode(F.transform("tokens", lambda t: F.lower(t))).alias("term")) \
         .distinct()
     n_docs = publishers.publisher_documents(spark, data_dir).count()
-    idf = per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("df")).withColumn(
-        "idf", F.log(F.lit(float(n_docs)) / F.col("df"))
-    )
+    idf = text_ops.idf_from_counts(per_doc, n_docs)
     out = text_ops.tfidf(tf, idf, ["publisher_id"])
     return out.where(F.col("tfidf") != 0)
 
