@@ -1,4 +1,4 @@
-"""Plain-Python reference versions of the seeded draws, used as test oracles."""
+"""Plain-Python versions of the seeded draws and scores, used as test oracles."""
 
 import hashlib
 import math
