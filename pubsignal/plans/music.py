@@ -326,3 +326,51 @@ SELECT alias_id, list_min(visited[list_position(visited, cur):]) AS final_id,
        CAST(NULL AS INTEGER) AS hops
 FROM walk WHERE list_contains(visited, cur)
 """
+
+
+# Brute force over every possible draw i < m of every user: a draw is kept
+# when its artist is not a positive, and only the first q kept draws count.
+_NEGATIVES_SQL = f"""
+WITH s AS ({PLAY_SPLIT_SQL}),
+pos AS (SELECT DISTINCT user_id, artist_id FROM s WHERE split = 'validation'),
+q AS (SELECT user_id, count(*) AS q FROM pos GROUP BY user_id),
+cat AS (SELECT artist_id, row_number() OVER (ORDER BY artist_id) - 1 AS idx
+        FROM (SELECT DISTINCT artist_id FROM s) c),
+m AS (SELECT count(*) AS m FROM cat),
+draws AS (
+  SELECT q.user_id, q.q, d.i,
+         CAST(floor({_h_sql("'42:' || q.user_id || ':' || d.i")} * m.m) AS BIGINT) AS idx
+  FROM q CROSS JOIN m, range(m.m) AS d(i)
+),
+picked AS (
+  SELECT d.user_id, d.q, d.i, c.artist_id,
+         p.artist_id IS NULL AS ok
+  FROM draws d JOIN cat c USING (idx)
+  LEFT JOIN pos p ON p.user_id = d.user_id AND p.artist_id = c.artist_id
+),
+kept AS (
+  SELECT *, sum(CASE WHEN ok THEN 1 ELSE 0 END) OVER (PARTITION BY user_id ORDER BY i) AS n_ok
+  FROM picked
+)
+SELECT user_id, CAST(i AS INTEGER) AS draw, artist_id FROM kept WHERE ok AND n_ok <= q
+"""
+
+NEGATIVE_SAMPLES_SQL = _NEGATIVES_SQL
+
+AUC_PER_USER_FIXED_SQL = f"""
+WITH s AS ({PLAY_SPLIT_SQL}),
+pos AS (SELECT user_id, {_fixed_dot_sql('u', 'i', 'user_id', 'artist_id')} AS score
+        FROM s WHERE split = 'validation'),
+neg AS (SELECT user_id, {_fixed_dot_sql('u', 'i', 'user_id', 'artist_id')} AS score
+        FROM ({_NEGATIVES_SQL}) n),
+np AS (SELECT user_id, count(*) AS n_pos FROM pos GROUP BY user_id),
+nn AS (SELECT user_id, count(*) AS n_neg FROM neg GROUP BY user_id),
+wins AS (SELECT p.user_id, count(*) FILTER (WHERE p.score > n.score) AS w
+         FROM pos p JOIN neg n USING (user_id) GROUP BY p.user_id)
+SELECT user_id, n_pos, n_neg, w * 1.0 / (n_pos * n_neg) AS auc
+FROM np JOIN nn USING (user_id) JOIN wins USING (user_id)
+"""
+
+MEAN_AUC_FIXED_SQL = f"""
+SELECT count(*) AS n_users, avg(auc) AS mean_auc FROM ({AUC_PER_USER_FIXED_SQL}) a
+"""

@@ -87,3 +87,8 @@ def test_document_term_frame(spark, sf001):
     df = corpus.document_term_frame(spark, sf001)
     assert df.count() == spark.read.parquet(f"{sf001}/labelled_text.parquet").count()
     assert "label" in df.columns and any(c.startswith("term_") for c in df.columns)
+
+
+def test_train_pruned_equals_brute_force(spark, sf001, duck):
+    assert_matches(corpus.corpus_knn_train_pruned(spark, sf001), duck,
+                   corpus.CORPUS_KNN_TRAIN_PRUNED_SQL)

@@ -150,3 +150,10 @@ def test_auc_heavy_user_split_over_partitions(spark):
         ns = [s for x, s in neg if x == u]
         assert got[u].auc == pytest.approx(bf.auc(ps, ns), abs=1e-12)
         assert (got[u].n_pos, got[u].n_neg) == (len(ps), len(ns))
+
+
+def test_negatives_and_auc_match_sql(spark, sf001, duck):
+    assert_matches(music.negative_samples(spark, sf001), duck, music.NEGATIVE_SAMPLES_SQL)
+    assert_matches(music.auc_per_user_fixed(spark, sf001), duck, music.AUC_PER_USER_FIXED_SQL,
+                   digits=9)
+    assert_matches(music.mean_auc_fixed(spark, sf001), duck, music.MEAN_AUC_FIXED_SQL, digits=9)
