@@ -40,6 +40,7 @@ def _stat_exprs(cols: list[str]) -> list[Column]:
             F.count_if(x.isNull()).alias(f"missing_{i}"),
             F.avg(x).alias(f"mean_{i}"),
             (F.var_pop(x) * F.count(x)).alias(f"m2_{i}"),
+            F.stddev_pop(x).alias(f"sd_{i}"),
             F.min(x).alias(f"min_{i}"),
             F.max(x).alias(f"max_{i}"),
         ]
@@ -53,12 +54,11 @@ def _unstack(wide: DataFrame, cols: list[str], keep: list[str]) -> DataFrame:
             F.col(f"n_{i}").alias("n"), F.col(f"missing_{i}").alias("missing"),
             F.col(f"mean_{i}").alias("mean"), F.col(f"m2_{i}").alias("m2"),
             F.col(f"min_{i}").alias("min_value"), F.col(f"max_{i}").alias("max_value"),
+            F.col(f"sd_{i}").alias("stddev"),
         )
         for i, c in enumerate(cols)
     ]))
-    return wide.select(*keep, rows.alias("s")).select(*keep, "s.*").withColumn(
-        "stddev", F.sqrt(F.try_divide(F.col("m2"), F.col("n")))
-    )
+    return wide.select(*keep, rows.alias("s")).select(*keep, "s.*")
 
 
 def stats_with_missing(df: DataFrame, cols: list[str]) -> DataFrame:

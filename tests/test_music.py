@@ -157,3 +157,15 @@ def test_negatives_and_auc_match_sql(spark, sf001, duck):
     assert_matches(music.auc_per_user_fixed(spark, sf001), duck, music.AUC_PER_USER_FIXED_SQL,
                    digits=9)
     assert_matches(music.mean_auc_fixed(spark, sf001), duck, music.MEAN_AUC_FIXED_SQL, digits=9)
+
+
+def test_chain_reaching_a_resolved_alias(spark):
+    # One unresolved id whose chain runs through an already-resolved alias.
+    df = spark.createDataFrame([(15, 5), (5, 30), (6, 77)], "alias_id bigint, canonical_id bigint")
+    got = {tuple(r) for r in alias_ops.resolve_chains(df).collect()}
+    assert got == {(15, 30, 2), (5, 30, 1), (6, 77, 1)}
+    long_chain = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (101, 100), (99, 1)],
+                                       "alias_id bigint, canonical_id bigint")
+    got = {r.alias_id: (r.final_id, r.hops) for r in alias_ops.resolve_chains(long_chain).collect()}
+    assert got[1] == (40, 39) and got[99] == (40, 40) and got[39] == (40, 1)
+    assert got[100] == (100, None) and got[101] == (100, None)
