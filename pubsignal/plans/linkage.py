@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubsignal.operators import profile
-from pubsignal.session import load_table
+from pubsignal.session import load_table, run_dir
 from pubsignal.sources import lines
 from pubsignal.sources.lines import LINKAGE_SCORES
 
@@ -94,8 +96,14 @@ FROM ({_stats_sql("block_id")}) s
 
 
 def linkage_merged_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole-data profile pooled from the per-block profiles alone."""
-    return profile.merge_profiles(linkage_block_profiles(spark, data_dir))
+    """Whole-data profile pooled from the per-block profiles alone.
+
+    The block profiles are stored first (as a batch job would keep them);
+    the merge reads only that small table, never the lines.
+    """
+    path = os.path.join(run_dir(spark, "linkage_profiles"), "blocks")
+    linkage_block_profiles(spark, data_dir).write.parquet(path)
+    return profile.merge_profiles(spark.read.parquet(path))
 
 
 LINKAGE_MERGED_PROFILE_SQL = f"""
