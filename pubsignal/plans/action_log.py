@@ -46,3 +46,27 @@ def action_log_records(spark: SparkSession, data_dir: str, deduplicate: bool = T
         return records
     first = records.groupBy("action_id").agg(F.min(F.struct(*records.columns)).alias("r"))
     return first.select("r.*")
+
+
+_P = lines.ACTION_LINE_PATTERN
+ACTION_LOG_RECORDS_SQL = f"""
+WITH r AS (
+  SELECT log_date,
+         regexp_extract(line, '{_P}', 1) AS action_id,
+         strptime(regexp_extract(line, '{_P}', 2), '%Y-%m-%dT%H:%M:%S') AS event_time,
+         CAST(regexp_extract(line, '{_P}', 3) AS BIGINT) AS website_id,
+         CAST(regexp_extract(line, '{_P}', 4) AS BIGINT) AS advertiser_id,
+         lower(regexp_extract(line, '{_P}', 5)) AS action_type,
+         CAST(nullif(regexp_extract(line, '{_P}', 6), '') AS DECIMAL(18, 2)) AS amount,
+         regexp_extract(line, '{_P}', 7) AS currency
+  FROM action_log_line WHERE regexp_full_match(line, '{_P}')
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY action_id
+            ORDER BY log_date, event_time, website_id, advertiser_id, action_type,
+                     amount NULLS FIRST, currency) AS k
+  FROM r
+)
+SELECT log_date, action_id, event_time, website_id, advertiser_id, action_type, amount, currency,
+       CAST(date_diff('day', CAST(event_time AS DATE), log_date) AS INTEGER) AS late_days
+FROM ranked WHERE k = 1
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pubsignal.operators import evaluate, recommend
 from pubsignal.plans import commission, publishers
 from pubsignal.plans.music import with_split
-from pubsignal.session import run_dir
+from pubsignal.session import checkpointed, run_dir
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,8 @@ def advertisers_for_site(spark: SparkSession, data_dir: str, sites: list[int] |
 
 
 def _split_and_negatives(ratings: DataFrame, seed: int):
-    split = with_split(ratings, "user_id", "item_id", 0.9, seed).cache()
+    # Every setting trains on and scores against this one split.
+    split = checkpointed(with_split(ratings, "user_id", "item_id", 0.9, seed))
     positives = split.where(F.col("split") == "validation").select("user_id", "item_id")
     negatives = evaluate.sample_negatives(positives, ratings.select("item_id"), seed)
     return split, positives, negatives
@@ -77,7 +78,7 @@ def compare_settings(spark: SparkSession, data_dir: str, seed: int = SEED,
     setting, all on one shared split and one shared set of negatives."""
     raw = commission.category_revenue_export(spark, data_dir)
     split, positives, negatives = _split_and_negatives(raw, seed)
-    negatives = negatives.cache()
+    negatives = checkpointed(negatives)
     rows = []
     for transform, rank, iterations, reg, alpha in settings or SETTINGS:
         fn = commission.log_ratings if transform == "log10" else None

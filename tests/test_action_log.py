@@ -11,6 +11,11 @@ def test_read_log_day(spark, sf001, duck):
     assert "PushedFilters: [IsNotNull(log_date), EqualTo(log_date" in plan
 
 
+def test_records_match_sql(spark, sf001, duck):
+    assert_matches(action_log.action_log_records(spark, sf001), duck,
+                   action_log.ACTION_LOG_RECORDS_SQL)
+
+
 def test_records(spark, sf001):
     all_rows = action_log.action_log_records(spark, sf001, deduplicate=False)
     once = action_log.action_log_records(spark, sf001)
