@@ -92,3 +92,26 @@ def test_document_term_frame(spark, sf001):
 def test_train_pruned_equals_brute_force(spark, sf001, duck):
     assert_matches(corpus.corpus_knn_train_pruned(spark, sf001), duck,
                    corpus.CORPUS_KNN_TRAIN_PRUNED_SQL)
+
+
+def test_knn_many_small_blocks_equal_one_block(spark):
+    import random
+    rnd = random.Random(11)
+    # Made-up count vectors with many exact ties.
+    train = [(f"r{i}", rnd.choice("ABC"), [float(rnd.randint(0, 2)) for _ in range(4)]) for i in range(60)]
+    test = [(f"t{i}", [float(rnd.randint(0, 2)) for _ in range(4)]) for i in range(25)]
+    tr = spark.createDataFrame(train, "doc_key string, label string, vec array<double>")
+    te = spark.createDataFrame(test, "doc_key string, vec array<double>")
+    small = {r.doc_key: (r.predicted, r.distance) for r in
+             classify.nearest_neighbour_labels(te, tr, block_rows=7).collect()}
+    want = {}
+    for k, v in test:
+        d = [(sum((a - b) ** 2 for a, b in zip(v, w)), lab) for _, lab, w in train]
+        best = min(x for x, _ in d)
+        votes = {}
+        for x, lab in d:
+            if x == best:
+                votes[lab] = votes.get(lab, 0) + 1
+        top = max(votes.values())
+        want[k] = (min(lab for lab, c in votes.items() if c == top), int(best))
+    assert small == want

@@ -169,3 +169,18 @@ def test_chain_reaching_a_resolved_alias(spark):
     got = {r.alias_id: (r.final_id, r.hops) for r in alias_ops.resolve_chains(long_chain).collect()}
     assert got[1] == (40, 39) and got[99] == (40, 40) and got[39] == (40, 1)
     assert got[100] == (100, None) and got[101] == (100, None)
+
+
+def test_top_k_small_blocks(spark):
+    from pubsignal.operators import recommend
+    users = spark.range(1, 40).select(F.col("id"), recommend.fixed_factors(F.col("id"), "u").alias("features"))
+    items = spark.range(1, 90).select(F.col("id"), recommend.fixed_factors(F.col("id"), "i").alias("features"))
+    got = rows_of_spark(recommend.top_k_by_factors(users, items, 4, block_rows=8),
+                        ["user_id", "rank", "item_id", "score"])
+    fi = {a: bf.factors("i", a) for a in range(1, 90)}
+    want = []
+    for u in range(1, 40):
+        fu = bf.factors("u", u)
+        best = sorted((-sum(x * y for x, y in zip(fu, fi[a])), a) for a in fi)[:4]
+        want += [(u, r + 1, a, float(-s)) for r, (s, a) in enumerate(best)]
+    assert_same_rows(got, want)
