@@ -159,42 +159,17 @@ WHERE length(tf.term) > 1 AND tf.tf * idf.idf <> 0
 def publisher_similarity(spark: SparkSession, data_dir: str, min_cosine: float = 0.5,
                          num_features: int = 1 << 18, tables: int = 4,
                          bucket_length: float = 1.0, seed: int = 42) -> DataFrame:
-    """Pairs of publishers whose combined descriptions have cosine similarity
-    of at least ``min_cosine`` on TF-IDF vectors.
-
-    Vectors are built JVM-side with Spark ML (hashed term counts, IDF and L2
-    normalisation).  Publishers with identical vectors are first collapsed
-    into one group, represented by the smallest id, so exact copies cost one
-    row each (``member -> representative``, cosine 1) instead of all pairs.
-    Candidate pairs of representatives come from a random-projection LSH
-    similarity join and are then scored exactly on the normalised vectors.
-    Returns (publisher_a, publisher_b, cosine) with publisher_a > publisher_b
-    for copies and publisher_a < publisher_b otherwise.
-    """
-    from pyspark.ml.feature import IDF, BucketedRandomProjectionLSH, HashingTF, Normalizer
+    """Pairs of publishers whose combined website and program descriptions
+    have TF-IDF cosine similarity of at least ``min_cosine``.
 
+    Returns (publisher_a, publisher_b, cosine); see ``similar_documents``.
+    """
     desc = _description_tokens(spark, data_dir).select(
         "publisher_id", F.transform("tokens", lambda t: F.lower(t)).alias("terms"))
-    terms = desc.groupBy("publisher_id").agg(F.flatten(F.collect_list("terms")).alias("terms")) \
-        .where(F.size("terms") > 0)
-    tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features).transform(terms)
-    idf = IDF(inputCol="tf", outputCol="tfidf").fit(tf).transform(tf)
-    unit = Normalizer(inputCol="tfidf", outputCol="features", p=2.0).transform(idf)
-    fingerprint = F.xxhash64(F.array_sort("terms"))
-    keyed = unit.withColumn("fp", fingerprint)
-    groups = keyed.join(
-        keyed.groupBy("fp").agg(F.min("publisher_id").alias("rep")), "fp")
-    copies = groups.where(F.col("publisher_id") != F.col("rep")).select(
-        F.col("publisher_id").alias("publisher_a"), F.col("rep").alias("publisher_b"),
-        F.lit(1.0).alias("cosine"))
-    reps = groups.where(F.col("publisher_id") == F.col("rep")).select("publisher_id", "features")
-    lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes",
-                                      bucketLength=bucket_length, numHashTables=tables, seed=seed)
-    model = lsh.fit(reps)
-    max_dist = (2.0 * (1.0 - min_cosine)) ** 0.5
-    pairs = model.approxSimilarityJoin(reps, reps, max_dist, distCol="dist").select(
-        F.col("datasetA.publisher_id").alias("publisher_a"),
-        F.col("datasetB.publisher_id").alias("publisher_b"),
-        (1.0 - F.col("dist") * F.col("dist") / 2.0).alias("cosine"),
-    ).where(F.col("publisher_a") < F.col("publisher_b"))
-    return pairs.unionByName(copies)
+    terms = desc.groupBy("publisher_id").agg(F.flatten(F.collect_list("terms")).alias("terms"))
+    pairs = text_ops.similar_documents(
+        terms.withColumnRenamed("publisher_id", "doc_id"), min_cosine, num_features, tables,
+        bucket_length, seed,
+    )
+    return pairs.select(F.col("doc_a").alias("publisher_a"), F.col("doc_b").alias("publisher_b"),
+                        "cosine")

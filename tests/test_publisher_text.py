@@ -49,3 +49,17 @@ def test_publisher_similarity_pairs(spark, sf001):
         assert 0.3 - 1e-9 <= r.cosine <= 1.0 + 1e-9 and r.publisher_a != r.publisher_b
     pairs = [(r.publisher_a, r.publisher_b) for r in rows]
     assert len(pairs) == len(set(pairs))
+
+
+def test_similar_documents_small(spark):
+    from pubsignal.operators import text as text_ops
+    # Made-up documents: 1-3 identical, 4 close to 1, 5 unrelated, 6 empty.
+    base = ["cheap", "flights", "hotel", "deals", "travel", "cheap"]
+    docs = spark.createDataFrame(
+        [(1, base), (2, list(base)), (3, list(reversed(base))), (4, base + ["today"]),
+         (5, ["poker", "casino", "bonus", "spins"]), (6, [])],
+        "doc_id bigint, terms array<string>")
+    got = {(r.doc_a, r.doc_b): r.cosine for r in text_ops.similar_documents(docs, 0.7).collect()}
+    assert got[(2, 1)] == 1.0 and got[(3, 1)] == 1.0
+    assert (1, 4) in got and got[(1, 4)] > 0.7
+    assert not any(5 in k or 6 in k for k in got)
