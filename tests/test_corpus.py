@@ -56,15 +56,15 @@ def test_knn_equals_brute_force(spark, sf001, duck):
 
 def test_knn_small_cases(spark):
     # A test document sharing no term with its nearest neighbour; tied votes.
-    train = spark.createDataFrame([("a", "A", [10.0, 0.0]), ("b", "B", [0.0, 1.0])],
-                                  "doc_key string, label string, vec array<double>")
-    test = spark.createDataFrame([("t", [1.0, 0.0])], "doc_key string, vec array<double>")
-    got = classify.nearest_neighbour_labels(test, train).first()
+    train = spark.createDataFrame([("a", "A", [0], [10.0]), ("b", "B", [1], [1.0])],
+                                  "doc_key string, label string, idx array<int>, val array<double>")
+    test = spark.createDataFrame([("t", [0], [1.0])], "doc_key string, idx array<int>, val array<double>")
+    got = classify.nearest_neighbour_labels(test, train, 2).first()
     assert (got.predicted, got.distance) == ("B", 2)
-    tie = spark.createDataFrame([("a", "Z", [1.0]), ("b", "Y", [1.0])],
-                                "doc_key string, label string, vec array<double>")
-    t2 = spark.createDataFrame([("t", [0.0])], "doc_key string, vec array<double>")
-    assert classify.nearest_neighbour_labels(t2, tie).first().predicted == "Y"
+    tie = spark.createDataFrame([("a", "Z", [0], [1.0]), ("b", "Y", [0], [1.0])],
+                                "doc_key string, label string, idx array<int>, val array<double>")
+    t2 = spark.createDataFrame([("t", [], [])], "doc_key string, idx array<int>, val array<double>")
+    assert classify.nearest_neighbour_labels(t2, tie, 1).first().predicted == "Y"
 
 
 def test_confusion_and_accuracy_small(spark):
@@ -100,10 +100,14 @@ def test_knn_many_small_blocks_equal_one_block(spark):
     # Made-up count vectors with many exact ties.
     train = [(f"r{i}", rnd.choice("ABC"), [float(rnd.randint(0, 2)) for _ in range(4)]) for i in range(60)]
     test = [(f"t{i}", [float(rnd.randint(0, 2)) for _ in range(4)]) for i in range(25)]
-    tr = spark.createDataFrame(train, "doc_key string, label string, vec array<double>")
-    te = spark.createDataFrame(test, "doc_key string, vec array<double>")
+    def sparse(v):
+        return [i for i, x in enumerate(v) if x], [x for x in v if x]
+    tr = spark.createDataFrame([(k, lab, *sparse(v)) for k, lab, v in train],
+                               "doc_key string, label string, idx array<int>, val array<double>")
+    te = spark.createDataFrame([(k, *sparse(v)) for k, v in test],
+                               "doc_key string, idx array<int>, val array<double>")
     small = {r.doc_key: (r.predicted, r.distance) for r in
-             classify.nearest_neighbour_labels(te, tr, block_rows=7).collect()}
+             classify.nearest_neighbour_labels(te, tr, 4, block_rows=7).collect()}
     want = {}
     for k, v in test:
         d = [(sum((a - b) ** 2 for a, b in zip(v, w)), lab) for _, lab, w in train]
