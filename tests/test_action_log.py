@@ -50,3 +50,25 @@ def test_stream_ingest_resumes_without_loss(spark, tmp_path):
     got = [tuple(r) for r in action_log_ingest.read_ingested(spark, table).collect()]
     want = [(dt.date(int(k[:4]), int(k[4:6]), int(k[6:])), x) for k, v in days.items() for x in v]
     assert_same_rows(got, want)
+
+
+def test_stream_stopped_mid_run_resumes(spark, tmp_path):
+    import datetime as dt
+    import time
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    table, cp = str(tmp_path / "table"), str(tmp_path / "cp")
+    # Made-up lines, one folder per day, consumed one file per micro-batch.
+    days = {f"201507{d:02d}": [f"line {d} {i}" for i in range(3)] + ["dup", "dup"] for d in range(1, 9)}
+    for k in sorted(days, reverse=True):
+        _stage(landing, k, days[k])
+    q = action_log_ingest.start_ingest(spark, landing, table, cp, available_now=False,
+                                       processing_time="0 seconds", max_files_per_trigger=1)
+    deadline = time.time() + 60
+    while time.time() < deadline and len(q.recentProgress) < 3:
+        time.sleep(0.2)
+    q.stop()
+    action_log_ingest.start_ingest(spark, landing, table, cp).awaitTermination()
+    got = [tuple(r) for r in action_log_ingest.read_ingested(spark, table).collect()]
+    want = [(dt.date(2015, 7, int(k[6:])), x) for k, v in days.items() for x in v]
+    assert_same_rows(got, want)

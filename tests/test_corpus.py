@@ -119,3 +119,11 @@ def test_knn_many_small_blocks_equal_one_block(spark):
         top = max(votes.values())
         want[k] = (min(lab for lab, c in votes.items() if c == top), int(best))
     assert small == want
+
+
+def test_classify_corpus_in_one_call(spark, sf001):
+    labelled = spark.read.parquet(f"{sf001}/labelled_text.parquet")
+    preds, cm, acc = corpus.classify_corpus(labelled)
+    n = preds.count()
+    assert cm.agg(F.sum("n")).first()[0] == n
+    assert acc.first().n_test == n
