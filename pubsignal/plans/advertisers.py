@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pubsignal.operators import evaluate, recommend
 from pubsignal.plans import commission, publishers
-from pubsignal.plans.music import with_split
+from pubsignal.plans.music import fixed_dot_sql, with_split
 from pubsignal.session import checkpointed, run_dir
 
 log = logging.getLogger(__name__)
@@ -169,14 +169,13 @@ def category_top_k_fixed(spark: SparkSession, data_dir: str, k: int = 10, seed:
 
 
 def _category_top_k_sql() -> str:
-    from pubsignal.plans.music import _fixed_dot_sql
     return f"""
 WITH r AS ({commission.CATEGORY_REVENUE_EXPORT_SQL}),
 s AS (SELECT DISTINCT site_id, category_id FROM ({publishers.RECENT_SITE_CATEGORIES_SQL}) x),
 c AS (SELECT DISTINCT category_id FROM s WHERE category_id IN (SELECT user_id FROM r)),
 a AS (SELECT DISTINCT item_id FROM r),
 sc AS (SELECT c.category_id, a.item_id AS advertiser_cid,
-              CAST({_fixed_dot_sql('c', 'a', 'c.category_id', 'a.item_id')} AS BIGINT) AS score
+              CAST({fixed_dot_sql('c', 'a', 'c.category_id', 'a.item_id')} AS BIGINT) AS score
        FROM c CROSS JOIN a),
 rk AS (SELECT *, row_number() OVER (PARTITION BY category_id
                                      ORDER BY score DESC, advertiser_cid) AS rank FROM sc)

@@ -156,13 +156,13 @@ def _factor_sql(side: str, id_expr: str) -> str:
             f"CAST(floor(8 * {_h_sql(f"'42:{side}:' || {id_expr} || ':' || j")}) AS BIGINT) - 4)")
 
 
-def _fixed_dot_sql(user_side, item_side, u, i) -> str:
+def fixed_dot_sql(user_side, item_side, u, i) -> str:
     return (f"list_sum(list_transform(range(10), lambda j: "
             f"{_factor_sql(user_side, u)}[j + 1] * {_factor_sql(item_side, i)}[j + 1]))")
 
 
 PLAY_PAIR_SCORES_FIXED_SQL = f"""
-SELECT user_id, artist_id, CAST({_fixed_dot_sql('u', 'i', 'user_id', 'artist_id')} AS BIGINT) AS score
+SELECT user_id, artist_id, CAST({fixed_dot_sql('u', 'i', 'user_id', 'artist_id')} AS BIGINT) AS score
 FROM (SELECT DISTINCT user_id, artist_id FROM ({CANONICAL_PLAYS_SQL}) c) p
 """
 
@@ -359,9 +359,9 @@ NEGATIVE_SAMPLES_SQL = _NEGATIVES_SQL
 
 AUC_PER_USER_FIXED_SQL = f"""
 WITH s AS ({PLAY_SPLIT_SQL}),
-pos AS (SELECT user_id, {_fixed_dot_sql('u', 'i', 'user_id', 'artist_id')} AS score
+pos AS (SELECT user_id, {fixed_dot_sql('u', 'i', 'user_id', 'artist_id')} AS score
         FROM s WHERE split = 'validation'),
-neg AS (SELECT user_id, {_fixed_dot_sql('u', 'i', 'user_id', 'artist_id')} AS score
+neg AS (SELECT user_id, {fixed_dot_sql('u', 'i', 'user_id', 'artist_id')} AS score
         FROM ({_NEGATIVES_SQL}) n),
 np AS (SELECT user_id, count(*) AS n_pos FROM pos GROUP BY user_id),
 nn AS (SELECT user_id, count(*) AS n_neg FROM neg GROUP BY user_id),
