@@ -20,6 +20,12 @@ def with_global_index(df: DataFrame, order_cols: list[str], name: str = "idx") -
 
     Rows must be unique on ``order_cols`` for the numbering to be unique.
     """
+    return indexed_with_count(df, order_cols, name)[0]
+
+
+def indexed_with_count(df: DataFrame, order_cols: list[str],
+                       name: str = "idx") -> tuple[DataFrame, int]:
+    """``with_global_index`` plus the number of rows, known from the offsets."""
     # The input feeds both the range sampling and the sorted write.
     df = df.persist()
     sorted_rows = checkpointed(
@@ -38,8 +44,9 @@ def with_global_index(df: DataFrame, order_cols: list[str], name: str = "idx") -
         offset += r["_n"]
     offsets = df.sparkSession.createDataFrame(rows, "_pid int, _offset bigint, _first bigint")
     df.unpersist()
-    return (
+    out = (
         sorted_rows.join(F.broadcast(offsets), "_pid")
         .withColumn(name, F.col("_offset") + F.col("_mid") - F.col("_first"))
         .drop("_pid", "_mid", "_offset", "_first")
     )
+    return out, offset
