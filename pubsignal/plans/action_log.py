@@ -70,3 +70,24 @@ SELECT log_date, action_id, event_time, website_id, advertiser_id, action_type,
        CAST(date_diff('day', CAST(event_time AS DATE), log_date) AS INTEGER) AS late_days
 FROM ranked WHERE k = 1
 """
+
+
+def action_log_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily report of the action log: per log day, action type and currency,
+    the number of distinct actions (repeated deliveries counted once, at their
+    first log day), how many of them arrived late, and their summed amount."""
+    records = action_log_records(spark, data_dir)
+    return records.groupBy("log_date", "action_type", "currency").agg(
+        F.count(F.lit(1)).alias("n_actions"),
+        F.count_if(F.col("late_days") > 0).alias("n_late"),
+        F.sum("amount").cast("decimal(38,2)").alias("total_amount"),
+    )
+
+
+ACTION_LOG_DAILY_TOTALS_SQL = f"""
+SELECT log_date, action_type, currency, count(*) AS n_actions,
+       count(*) FILTER (WHERE late_days > 0) AS n_late,
+       CAST(sum(amount) AS DECIMAL(38, 2)) AS total_amount
+FROM ({ACTION_LOG_RECORDS_SQL}) r
+GROUP BY log_date, action_type, currency
+"""

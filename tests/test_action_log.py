@@ -16,6 +16,11 @@ def test_records_match_sql(spark, sf001, duck):
                    action_log.ACTION_LOG_RECORDS_SQL)
 
 
+def test_daily_totals_match_sql(spark, sf001, duck):
+    assert_matches(action_log.action_log_daily_totals(spark, sf001), duck,
+                   action_log.ACTION_LOG_DAILY_TOTALS_SQL)
+
+
 def test_records(spark, sf001):
     all_rows = action_log.action_log_records(spark, sf001, deduplicate=False)
     once = action_log.action_log_records(spark, sf001)
