@@ -37,8 +37,7 @@ SELECT log_date, line FROM action_log_line WHERE log_date = DATE '2015-08-01'
 def action_log_records(spark: SparkSession, data_dir: str, deduplicate: bool = True) -> DataFrame:
     """Typed action records from the raw log lines.
 
-    Malformed lines (comments, empty, truncated, comma-separated) are not
-    records.  A line delivered twice describes one action: with
+    Malformed lines (comments, empty, truncated) are not records.  A line delivered twice describes one action: with
     ``deduplicate`` each action id is kept once, from its earliest log day.
     """
     records = lines.parse_action_log(load_table(spark, data_dir, "action_log_line"))
@@ -48,23 +47,26 @@ def action_log_records(spark: SparkSession, data_dir: str, deduplicate: bool = T
     return first.select("r.*")
 
 
-_P = lines.ACTION_LINE_PATTERN
+_P = "\t".join(f"({p[1:-1]})".replace("(\\.[0-9]+)", "(?:\\.[0-9]+)") for p in lines.ACTION_FIELDS)
 ACTION_LOG_RECORDS_SQL = f"""
-WITH r AS (
+WITH l AS (
+  SELECT log_date, CASE WHEN contains(line, chr(9)) THEN line ELSE replace(line, ',', chr(9)) END AS line
+  FROM action_log_line
+), r AS (
   SELECT log_date,
          regexp_extract(line, '{_P}', 1) AS action_id,
-         strptime(regexp_extract(line, '{_P}', 2), '%Y-%m-%dT%H:%M:%S') AS event_time,
-         CAST(regexp_extract(line, '{_P}', 3) AS BIGINT) AS website_id,
-         CAST(regexp_extract(line, '{_P}', 4) AS BIGINT) AS advertiser_id,
+         try_strptime(regexp_extract(line, '{_P}', 2), '%Y-%m-%dT%H:%M:%S') AS event_time,
+         TRY_CAST(regexp_extract(line, '{_P}', 3) AS BIGINT) AS website_id,
+         TRY_CAST(regexp_extract(line, '{_P}', 4) AS BIGINT) AS advertiser_id,
          lower(regexp_extract(line, '{_P}', 5)) AS action_type,
          CAST(nullif(regexp_extract(line, '{_P}', 6), '') AS DECIMAL(18, 2)) AS amount,
          regexp_extract(line, '{_P}', 7) AS currency
-  FROM action_log_line WHERE regexp_full_match(line, '{_P}')
+  FROM l WHERE regexp_full_match(line, '{_P}')
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY action_id
             ORDER BY log_date, event_time, website_id, advertiser_id, action_type,
                      amount NULLS FIRST, currency) AS k
-  FROM r
+  FROM r WHERE event_time IS NOT NULL AND website_id IS NOT NULL AND advertiser_id IS NOT NULL
 )
 SELECT log_date, action_id, event_time, website_id, advertiser_id, action_type, amount, currency,
        CAST(date_diff('day', CAST(event_time AS DATE), log_date) AS INTEGER) AS late_days

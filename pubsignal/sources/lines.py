@@ -96,76 +96,60 @@ def parse_linkage(lines: DataFrame, header_marker: str = "id_1") -> DataFrame:
     integer ids, nine scores (``?`` is missing) and a TRUE/FALSE flag; a line
     that does not fails the job.
     """
-    body = lines.where(~F.col("line").contains(header_marker))
     f = F.split("line", ",")
-    bad_count = F.size(f) != 12
-
-    def ident(i):
-        v = F.get(f, i)
-        return (
-            F.when(bad_count, _fail("linkage line without 12 fields", F.col("line")))
-            .when(~v.rlike(INT_PATTERN) | v.try_cast("int").isNull(),
-                  _fail("bad linkage id", F.col("line")))
-            .otherwise(v.try_cast("int"))
-        )
-
-    def score(i):
-        v = F.get(f, i)
-        return (
-            F.when(v == "?", F.lit(None).cast("double"))
-            .when(v.try_cast("double").isNull(), _fail("bad linkage score", F.col("line")))
-            .otherwise(v.try_cast("double"))
-        )
-
-    flag = F.upper(F.get(f, 11))
-    is_match = (
-        F.when(flag == "TRUE", F.lit(True))
-        .when(flag == "FALSE", F.lit(False))
-        .otherwise(_fail("bad linkage flag", F.col("line")).cast("boolean"))
-    )
-    return body.select(
-        "line_id",
-        "block_id",
-        ident(0).alias("id_1"),
-        ident(1).alias("id_2"),
-        *[score(2 + i).alias(name) for i, name in enumerate(LINKAGE_SCORES)],
-        is_match.alias("is_match"),
-    )
-
-
-ACTION_LINE_PATTERN = (
-    r"^([0-9a-f]{16})\t(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})\t([0-9]+)\t([0-9]+)\t"
-    r"([A-Za-z_]+)\t([0-9]*(?:\.[0-9]+)?)\t([A-Z]{3})$"
-)
+    ids = [F.get(f, i).try_cast("int") for i in range(2)]
+    raw = [F.get(f, 2 + i) for i in range(len(LINKAGE_SCORES))]
+    scores = [F.when(v != "?", v.try_cast("double")) for v in raw]
+    flag = F.upper(F.get(f, 2 + len(raw)))
+    error = F.when(F.size(f) != 3 + len(raw), "linkage line without 12 fields")
+    for i, v in enumerate(ids):
+        error = error.when(~F.get(f, i).rlike(INT_PATTERN) | v.isNull(), "bad linkage id")
+    for text, v in zip(raw, scores):
+        error = error.when((text != "?") & v.isNull(), "bad linkage score")
+    error = error.when(~flag.isin("TRUE", "FALSE"), "bad linkage flag")
+    # One filter checks the whole line, so the check holds whichever columns are used later.
+    body = lines.where(~F.col("line").contains(header_marker)).where(
+        F.when(error.isNull(), True).otherwise(
+            F.raise_error(F.concat(error, F.lit(": "), "line")).cast("boolean")))
+    return body.select("line_id", "block_id", ids[0].alias("id_1"), ids[1].alias("id_2"),
+                       *[v.alias(name) for v, name in zip(scores, LINKAGE_SCORES)],
+                       (flag == "TRUE").alias("is_match"))
+
+
+# Fields of an action-log line: id, event time, website, advertiser, type, amount, currency.
+ACTION_FIELDS = [
+    r"^[0-9a-f]{16}$", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$", r"^[0-9]+$", r"^[0-9]+$",
+    r"^[A-Za-z_]+$", r"^[0-9]*(\.[0-9]+)?$", r"^[A-Z]{3}$",
+]
 
 
 def parse_action_log(log: DataFrame) -> DataFrame:
-    """Tab-separated action-log lines to typed records.
-
-    A well-formed line holds the action id (16 hex digits), the event time,
-    website id, advertiser id, action type, amount (may be empty) and
-    currency.  Comments, empty, truncated and comma-separated lines are not
-    records and are dropped.  The action type is lower-cased; ``late_days``
-    is how many days the event precedes the log day.
+    """Action-log lines to typed records.
+
+    A record holds the action id (16 hex digits), the event time, website id,
+    advertiser id, action type, amount (may be empty) and currency, separated
+    by tabs or, in lines without a tab, by commas.  Comments, empty and
+    truncated lines, and lines with an impossible date or an id beyond 64 bits,
+    are no records and are dropped.  The action type is lower-cased;
+    ``late_days`` is how many days the event precedes the log day.
     """
-    p = ACTION_LINE_PATTERN
-
-    def g(i):
-        return F.regexp_extract("line", p, i)
-
-    amount = g(6)
+    separator = F.when(F.col("line").contains("\t"), "\t").otherwise(",")
+    fields = log.select("log_date", F.split("line", separator).alias("f")).where(F.size("f") == len(ACTION_FIELDS))
+    f = F.col("f")
+    for i, pattern in enumerate(ACTION_FIELDS):
+        fields = fields.where(f[i].rlike(pattern))
     return (
-        log.where(F.col("line").rlike(p))
-        .select(
+        fields.select(
             "log_date",
-            g(1).alias("action_id"),
-            F.to_timestamp_ntz(g(2), F.lit("yyyy-MM-dd'T'HH:mm:ss")).alias("event_time"),
-            g(3).cast("bigint").alias("website_id"),
-            g(4).cast("bigint").alias("advertiser_id"),
-            F.lower(g(5)).alias("action_type"),
-            F.when(amount == "", None).otherwise(amount.try_cast("decimal(18,2)")).alias("amount"),
-            g(7).alias("currency"),
+            f[0].alias("action_id"),
+            F.expr("try_to_timestamp(f[1], \"yyyy-MM-dd'T'HH:mm:ss\")").cast("timestamp_ntz").alias("event_time"),
+            f[2].try_cast("bigint").alias("website_id"),
+            f[3].try_cast("bigint").alias("advertiser_id"),
+            F.lower(f[4]).alias("action_type"),
+            f[5].try_cast("decimal(18,2)").alias("amount"),
+            f[6].alias("currency"),
         )
+        .dropna(subset=["event_time", "website_id", "advertiser_id"])
         .withColumn("late_days", F.date_diff("log_date", F.to_date("event_time")))
     )
 

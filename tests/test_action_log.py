@@ -2,6 +2,7 @@ import os
 
 from compare import assert_matches, assert_same_rows
 from pubsignal.plans import action_log
+from pubsignal.sources import lines
 from pubsignal.streaming import action_log_ingest
 
 
@@ -29,12 +30,12 @@ def test_records(spark, sf001):
     assert once.where("action_type = 'SALE'").count() == 0
 
 
-def _stage(root, day, lines):
+def _stage(root, day, rows):
     d = os.path.join(root, day)
     tmp = os.path.join(os.path.dirname(root), "staging-" + day)
     os.makedirs(tmp)
-    with open(os.path.join(tmp, "part-0.txt"), "w", encoding="utf-8") as f:
-        f.write("".join(x + "\n" for x in lines))
+    with open(os.path.join(tmp, "part-0.txt"), "w", encoding="utf-8", newline="") as f:
+        f.write("".join(x + "\n" for x in rows))
     os.rename(tmp, d)
 
 
@@ -77,3 +78,30 @@ def test_stream_stopped_mid_run_resumes(spark, tmp_path):
     got = [tuple(r) for r in action_log_ingest.read_ingested(spark, table).collect()]
     want = [(dt.date(2015, 7, int(k[6:])), x) for k, v in days.items() for x in v]
     assert_same_rows(got, want)
+
+
+def test_old_files_arriving_late_are_ingested_once(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    table, cp = str(tmp_path / "table"), str(tmp_path / "cp")
+    # Made-up lines; the second folder's file keeps a time long before the first one's.
+    _stage(landing, "20150710", ["new"])
+    action_log_ingest.start_ingest(spark, landing, table, cp).awaitTermination()
+    _stage(landing, "20150601", ["old\r", "a\rb"])
+    past = os.path.getmtime(os.path.join(landing, "20150710")) - 400 * 86400
+    os.utime(os.path.join(landing, "20150601", "part-0.txt"), (past, past))
+    for _ in range(2):
+        action_log_ingest.start_ingest(spark, landing, table, cp).awaitTermination()
+    got = sorted(r.line for r in action_log_ingest.read_ingested(spark, table).collect())
+    assert got == ["a\rb", "new", "old\r"]
+
+
+def test_both_separators_and_impossible_values(spark):
+    # Made-up log lines.
+    good = "0123456789abcdef,2015-07-03T10:00:00,12,34,SALE,1.50,EUR"
+    rows = [good, good.replace(",", "\t"), good.replace("07-03", "02-30"), good.replace("12,", "9" * 30 + ","),
+            good.replace("1.50", ""), good + ",", "# comment", "", good.replace(",", "\t", 1)]
+    log = spark.createDataFrame([(x,) for x in rows], "line string").selectExpr("date'2015-07-04' AS log_date", "line")
+    got = [(r.website_id, r.action_type, r.amount and float(r.amount), r.late_days)
+           for r in lines.parse_action_log(log).collect()]
+    assert got == [(12, "sale", 1.5, 1), (12, "sale", 1.5, 1), (12, "sale", None, 1)]
