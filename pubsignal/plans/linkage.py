@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pubsignal.functions.hashing import hash_unit
 from pubsignal.operators import profile
+from pubsignal.operators.components import connected_components
 from pubsignal.session import load_table, run_dir
 from pubsignal.sources import lines
 from pubsignal.sources.lines import LINKAGE_SCORES
@@ -109,3 +115,55 @@ def linkage_merged_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 LINKAGE_MERGED_PROFILE_SQL = f"""
 SELECT pos, feature, n, missing, mean, m2, stddev, min_value, max_value FROM ({_stats_sql(None)}) s
 """
+
+
+def linkage_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record with the entity it belongs to: all records that matched pairs connect.
+
+    An entity goes by its smallest record id.  A record without a match is an
+    entity of its own.
+    """
+    pairs = linkage_records(spark, data_dir).select("id_1", "id_2", "is_match")
+    records = pairs.select(F.explode(F.array("id_1", "id_2")).alias("record_id")).distinct()
+    entities = connected_components(pairs.where("is_match").select("id_1", "id_2"))
+    found = records.join(entities, F.col("record_id") == F.col("id"), "left").select(
+        "record_id", F.coalesce("component", "record_id").alias("entity_id"))
+    sizes = found.groupBy("entity_id").agg(F.count("*").alias("n_records"))
+    return found.join(sizes, "entity_id").select("record_id", "entity_id", "n_records")
+
+
+LINKAGE_ENTITIES_SQL = f"""
+WITH RECURSIVE p AS (SELECT id_1, id_2, is_match FROM ({LINKAGE_RECORDS_SQL}) r),
+ids AS (SELECT id_1 AS id FROM p UNION SELECT id_2 FROM p),
+e AS (SELECT id_1 AS a, id_2 AS b FROM p WHERE is_match UNION SELECT id_2, id_1 FROM p WHERE is_match),
+reach AS (SELECT id, id AS other FROM ids UNION SELECT reach.id, e.b FROM reach JOIN e ON e.a = reach.other),
+smallest AS (SELECT id AS record_id, min(other) AS entity_id, count(*) AS n_records FROM reach GROUP BY id)
+SELECT * FROM smallest
+"""
+
+
+def with_pair_draw(records: DataFrame, seed: int = 42) -> DataFrame:
+    """Add ``draw``, a uniform number that only depends on the two records of a pair."""
+    return records.withColumn("draw", hash_unit(seed, F.least("id_1", "id_2"), F.greatest("id_1", "id_2")))
+
+
+def linkage_match_model(spark: SparkSession, data_dir: str, test_share: float = 0.1) -> DataFrame:
+    """How likely each held-out pair is a match, learned from the other pairs' scores.
+
+    Boosted trees take a missing score as a value of its own, below all others,
+    so no line is dropped.  If all training pairs have one answer, so do the
+    held-out ones.
+    """
+    rows = with_pair_draw(linkage_records(spark, data_dir)).select(
+        "line_id", "is_match", "draw", F.col("is_match").cast("double").alias("label"),
+        *[F.coalesce(c, F.lit(-1.0)).alias(c) for c in LINKAGE_SCORES])
+    training, test = rows.where(F.col("draw") < 1 - test_share), rows.where(F.col("draw") >= 1 - test_share)
+    answers = [r.label for r in training.select("label").distinct().collect()]
+    if len(answers) < 2:
+        return test.select("line_id", "is_match", F.lit(answers[0] if answers else 0.5).alias("probability"))
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=LINKAGE_SCORES, outputCol="features"),
+        GBTClassifier(maxIter=20, maxDepth=4, seed=7),
+    ]).fit(training)
+    return model.transform(test).select(
+        "line_id", "is_match", vector_to_array("probability")[1].alias("probability"))

@@ -23,12 +23,44 @@ def test_profiles(spark, sf001, duck):
                    linkage.LINKAGE_MERGED_PROFILE_SQL, digits=6)
 
 
-def test_malformed_line_fails(spark):
-    for bad in ["1,2,0.5,?,1,?,1,0,0,0,1", "1,x,0.5,?,1,?,1,0,0,0,1,TRUE",
-                "1,2,abc,?,1,?,1,0,0,0,1,TRUE", "1,2,0.5,?,1,?,1,0,0,0,1,MAYBE"]:
-        df = spark.createDataFrame([(1, 1, bad)], "line_id bigint, block_id int, line string")
-        with pytest.raises(Exception):
-            lines.parse_linkage(df).collect()
+JOBS = [linkage.linkage_records, linkage.linkage_match_counts, linkage.linkage_score_stats,
+        linkage.linkage_stats_with_missing, linkage.linkage_block_profiles, linkage.linkage_merged_profile,
+        linkage.linkage_entities]
+
+
+@pytest.mark.parametrize("bad", [
+    "1,2,0.5,?,1,?,1,0,0,0,1", "1,2,0.5,?,1,?,1,0,0,0,1,TRUE,", "1,x,0.5,?,1,?,1,0,0,0,1,TRUE",
+    "1,2,0.5,?,1,?,1,0,0,0,abc,TRUE", "1,2,0.5,?,1,?,1,0,0,0,1,MAYBE",
+])
+def test_malformed_line_fails_every_job(spark, tmp_path, bad):
+    # Made-up lines; only one field of the second is wrong.
+    rows = [(1, 1, "1,2,1,?,0,?,1,0,0,0,1,TRUE"), (2, 1, bad)]
+    spark.createDataFrame(rows, "line_id bigint, block_id int, line string").write.parquet(
+        str(tmp_path / "linkage_line.parquet"))
+    for job in JOBS:
+        with pytest.raises(Exception, match="linkage"):
+            job(spark, str(tmp_path)).collect()
+
+
+def test_entities_match_sql_and_follow_chains(spark, sf001, duck, tmp_path):
+    assert_matches(linkage.linkage_entities(spark, sf001), duck, linkage.LINKAGE_ENTITIES_SQL)
+    # Made-up pairs: a chain across blocks, a pair with itself and a record that matches no one.
+    pairs = [(9, 8, True), (7, 8, True), (7, 3, True), (3, 9, False), (5, 5, True), (6, 3, False)]
+    rows = [(k, k % 2, f"{a},{b},1,?,0,?,1,0,0,0,1,{m}") for k, (a, b, m) in enumerate(pairs)]
+    spark.createDataFrame(rows, "line_id bigint, block_id int, line string").write.parquet(
+        str(tmp_path / "linkage_line.parquet"))
+    got = {tuple(r) for r in linkage.linkage_entities(spark, str(tmp_path)).collect()}
+    assert got == {(3, 3, 4), (7, 3, 4), (8, 3, 4), (9, 3, 4), (5, 5, 1), (6, 6, 1)}
+
+
+def test_match_model_tells_matches_apart(spark, sf001):
+    rows = linkage.linkage_match_model(spark, sf001).collect()
+    test_lines = linkage.with_pair_draw(linkage.linkage_records(spark, sf001)).where("draw >= 0.9")
+    assert sorted(r.line_id for r in rows) == sorted(r.line_id for r in test_lines.collect())
+    assert all(0 <= r.probability <= 1 for r in rows)
+    yes = [r.probability for r in rows if r.is_match]
+    no = [r.probability for r in rows if not r.is_match]
+    assert sum(a > b for a in yes for b in no) >= 0.95 * len(yes) * len(no) > 0
 
 
 def test_missing_positions_and_merge(spark):
