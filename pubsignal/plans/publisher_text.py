@@ -10,6 +10,7 @@ from pubsignal.operators import text as text_ops
 from pubsignal.operators.indexing import with_global_index
 from pubsignal.plans import publishers
 from pubsignal.plans.publishers import PUBLISHER_DOCUMENTS_SQL
+from pubsignal.session import checkpointed
 
 DOC_KEYS = ["source", "publisher_id"]
 
@@ -64,9 +65,31 @@ FROM ({_TOKENS_SQL}) d
 """
 
 
+def _term_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """Occurrences of each lower-cased token per publisher document, and the number of documents.
+
+    Tokens are counted per description and summed.  That equals counting them
+    in the publisher's joined text, without a huge row for a publisher with
+    many sites.
+    """
+    web = publishers.website_descriptions(spark, data_dir).withColumn("source", F.lit("website"))
+    prog = publishers.program_descriptions(spark, data_dir).withColumn("source", F.lit("program"))
+    both = web.unionByName(prog)
+    tokens = F.transform(word_tokens(F.col("description")), lambda t: F.lower(t))
+    counts = both.select(*DOC_KEYS, F.explode(tokens).alias("term")).groupBy(*DOC_KEYS, "term").agg(
+        F.count("*").alias("n"))
+    return checkpointed(counts), both.select(*DOC_KEYS).distinct().count()
+
+
+def _relative(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts as shares of all tokens of their document."""
+    totals = counts.groupBy(*keys).agg(F.sum("n").alias("total"))
+    return counts.join(totals, keys).select(*keys, "term", "n", (F.col("n") / F.col("total")).alias("tf"))
+
+
 def document_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term frequency of every lower-cased token in every publisher document."""
-    return text_ops.term_frequency(publisher_tokens(spark, data_dir), DOC_KEYS)
+    return _relative(_term_counts(spark, data_dir)[0], DOC_KEYS)
 
 
 _TF_SQL = f"""
@@ -81,7 +104,7 @@ DOCUMENT_TERM_FREQUENCY_SQL = _TF_SQL
 
 def document_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unsmoothed IDF of every lower-cased term over the publisher documents."""
-    return text_ops.inverse_document_frequency(publisher_tokens(spark, data_dir))
+    return text_ops.idf_from_counts(*_term_counts(spark, data_dir))
 
 
 _IDF_SQL = f"""
@@ -97,9 +120,8 @@ DOCUMENT_IDF_SQL = _IDF_SQL
 
 def document_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF of each vocabulary term in each publisher document (sparse)."""
-    tf = text_ops.term_frequency(publisher_tokens(spark, data_dir), DOC_KEYS)
-    n_docs = publishers.publisher_documents(spark, data_dir).count()
-    return text_ops.tfidf(tf, text_ops.idf_from_counts(tf, n_docs), DOC_KEYS)
+    counts, n_docs = _term_counts(spark, data_dir)
+    return text_ops.tfidf(_relative(counts, DOC_KEYS), text_ops.idf_from_counts(counts, n_docs), DOC_KEYS)
 
 
 DOCUMENT_TFIDF_SQL = f"""
@@ -109,38 +131,16 @@ WHERE length(tf.term) > 1
 """
 
 
-def _description_tokens(spark, data_dir) -> DataFrame:
-    """Tokens per distinct description with its source and publisher.
-
-    Counting tokens per description and summing per publisher equals
-    tokenising the publisher's concatenated text (descriptions are joined by
-    spaces), without building one huge row for publishers with many sites.
-    """
-    web = publishers.website_descriptions(spark, data_dir).withColumn("source", F.lit("website"))
-    prog = publishers.program_descriptions(spark, data_dir).withColumn("source", F.lit("program"))
-    both = web.unionByName(prog)
-    return both.select(*DOC_KEYS, word_tokens(F.col("description")).alias("tokens"))
-
-
 def publisher_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """One TF-IDF vector per publisher over its website and program texts.
 
     tf pools the publisher's tokens from both sources; idf counts each
     (source, publisher) document separately.  Zero weights are left out.
     """
-    desc = _description_tokens(spark, data_dir)
-    counts = desc.select(
-        "publisher_id", F.explode(F.transform("tokens", lambda t: F.lower(t))).alias("term")
-    ).groupBy("publisher_id", "term").agg(F.count(F.lit(1)).alias("n"))
-    totals = desc.groupBy("publisher_id").agg(F.sum(F.size("tokens")).alias("total"))
-    tf = counts.join(totals, "publisher_id").select(
-        "publisher_id", "term", (F.col("n") / F.col("total")).alias("tf")
-    )
-    per_doc = desc.select(*DOC_KEYS, F.explode(F.transform("tokens", lambda t: F.lower(t))).alias("term")) \
-        .distinct()
-    n_docs = publishers.publisher_documents(spark, data_dir).count()
-    idf = text_ops.idf_from_counts(per_doc, n_docs)
-    out = text_ops.tfidf(tf, idf, ["publisher_id"])
+    counts, n_docs = _term_counts(spark, data_dir)
+    pooled = counts.groupBy("publisher_id", "term").agg(F.sum("n").alias("n"))
+    out = text_ops.tfidf(_relative(pooled, ["publisher_id"]), text_ops.idf_from_counts(counts, n_docs),
+                         ["publisher_id"])
     return out.where(F.col("tfidf") != 0)
 
 
@@ -156,20 +156,13 @@ WHERE length(tf.term) > 1 AND tf.tf * idf.idf <> 0
 """
 
 
-def publisher_similarity(spark: SparkSession, data_dir: str, min_cosine: float = 0.5,
-                         num_features: int = 1 << 18, tables: int = 4,
-                         bucket_length: float = 1.0, seed: int = 42) -> DataFrame:
-    """Pairs of publishers whose combined website and program descriptions
-    have TF-IDF cosine similarity of at least ``min_cosine``.
+def publisher_similarity(spark: SparkSession, data_dir: str, min_cosine: float = 0.5) -> DataFrame:
+    """Publishers whose descriptions have a TF-IDF cosine of at least ``min_cosine``.
 
-    Returns (publisher_a, publisher_b, cosine); see ``similar_documents``.
+    Returns (publisher_a, publisher_b, cosine, kind); publishers with equal
+    descriptions are a group, see ``similar_vectors``.
     """
-    desc = _description_tokens(spark, data_dir).select(
-        "publisher_id", F.transform("tokens", lambda t: F.lower(t)).alias("terms"))
-    terms = desc.groupBy("publisher_id").agg(F.flatten(F.collect_list("terms")).alias("terms"))
-    pairs = text_ops.similar_documents(
-        terms.withColumnRenamed("publisher_id", "doc_id"), min_cosine, num_features, tables,
-        bucket_length, seed,
-    )
-    return pairs.select(F.col("doc_a").alias("publisher_a"), F.col("doc_b").alias("publisher_b"),
-                        "cosine")
+    weights = publisher_tfidf(spark, data_dir).select(
+        F.col("publisher_id").alias("id"), "term", F.col("tfidf").alias("w"))
+    return text_ops.similar_vectors(checkpointed(weights), min_cosine).select(
+        F.col("a").alias("publisher_a"), F.col("b").alias("publisher_b"), "cosine", "kind")

@@ -42,24 +42,52 @@ def test_idf_small(spark):
     assert abs(w[(1, "aa")] - 0.270310) < 1e-6
 
 
-def test_publisher_similarity_pairs(spark, sf001):
-    rows = pt.publisher_similarity(spark, sf001, min_cosine=0.3).collect()
-    assert rows
+def _expand(rows):
+    """All pairs of documents that a result stands for."""
+    members = {}
     for r in rows:
-        assert 0.3 - 1e-9 <= r.cosine <= 1.0 + 1e-9 and r.publisher_a != r.publisher_b
-    pairs = [(r.publisher_a, r.publisher_b) for r in rows]
-    assert len(pairs) == len(set(pairs))
+        members.setdefault(r[1] if r[3] == "copy" else r[0], {r[1] if r[3] == "copy" else r[0]})
+        members.setdefault(r[1], {r[1]})
+        if r[3] == "copy":
+            members[r[1]].add(r[0])
+    pairs = {frozenset((x, y)) for own in members.values() for x in own for y in own if x != y}
+    return pairs | {frozenset((x, y)) for r in rows if r[3] == "similar" for x in members[r[0]] for y in members[r[1]]}
 
 
-def test_similar_documents_small(spark):
+def test_publisher_similarity_equals_all_pairs(spark, sf001):
+    vectors = {}
+    for r in pt.publisher_tfidf(spark, sf001).collect():
+        vectors.setdefault(r.publisher_id, {})[r.term] = r.tfidf
+    norm = {i: sum(w * w for w in v.values()) ** 0.5 for i, v in vectors.items()}
+    want = set()
+    for i, v in vectors.items():
+        for j, x in vectors.items():
+            if i < j and sum(w * x.get(t, 0) for t, w in v.items()) >= 0.5 * norm[i] * norm[j]:
+                want.add(frozenset((i, j)))
+    rows = [tuple(r) for r in pt.publisher_similarity(spark, sf001).collect()]
+    assert _expand(rows) == want and want
+
+
+def test_similar_vectors_small(spark):
+    from pubsignal.operators import text as text_ops
+    # Made-up vectors: 1-3 equal, 4 close to them, 5 unrelated, 6 without weight.
+    base = {"cheap": 2.0, "flights": 1.0, "hotel": 1.0, "deals": 1.0}
+    docs = {1: base, 2: base, 3: base, 4: {**base, "today": 1.0}, 5: {"poker": 1.0}, 6: {"casino": 0.0}}
+    rows = spark.createDataFrame([(i, t, w) for i, v in docs.items() for t, w in v.items()], "id long, term string, w double")
+    got = {tuple(r)[:2] + (r.kind,): r.cosine for r in text_ops.similar_vectors(rows, 0.7).collect()}
+    assert got.keys() == {(2, 1, "copy"), (3, 1, "copy"), (1, 4, "similar")}
+    assert abs(got[(1, 4, "similar")] - (7 / 8) ** 0.5) < 1e-9
+
+
+def test_candidates_are_a_falling_share_of_all_pairs(spark):
+    import random
     from pubsignal.operators import text as text_ops
-    # Made-up documents: 1-3 identical, 4 close to 1, 5 unrelated, 6 empty.
-    base = ["cheap", "flights", "hotel", "deals", "travel", "cheap"]
-    docs = spark.createDataFrame(
-        [(1, base), (2, list(base)), (3, list(reversed(base))), (4, base + ["today"]),
-         (5, ["poker", "casino", "bonus", "spins"]), (6, [])],
-        "doc_id bigint, terms array<string>")
-    got = {(r.doc_a, r.doc_b): r.cosine for r in text_ops.similar_documents(docs, 0.7).collect()}
-    assert got[(2, 1)] == 1.0 and got[(3, 1)] == 1.0
-    assert (1, 4) in got and got[(1, 4)] > 0.7
-    assert not any(5 in k or 6 in k for k in got)
+    rng = random.Random(1)
+    shares = []
+    for n in (100, 400):
+        # Made-up vectors: a few common terms and some of a vocabulary that grows with the documents.
+        rows = [(i, t, 0.25) for i in range(n)
+                for t in {f"c{rng.randrange(5)}" for _ in range(3)} | {f"r{rng.randrange(20 * n)}" for _ in range(13)}]
+        unit = spark.createDataFrame(rows, "id long, term string, w double")
+        shares.append(text_ops.cosine_candidates(unit, 0.5).count() / (n * (n - 1) / 2))
+    assert shares[1] < 0.5 * shares[0] < 0.1
