@@ -67,8 +67,11 @@ def _held_out_auc(split, positives, negatives, params, seed, transform=None) ->
 def category_model_auc(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Held-out mean per-user AUC of the tuned category-by-advertiser model on
     log revenue (child category as user, advertiser as item)."""
-    ratings = commission.category_log_ratings(spark, data_dir)
-    split, positives, negatives = _split_and_negatives(ratings, seed)
+    return _tuned_auc(commission.category_log_ratings(spark, data_dir), seed)
+
+
+def _tuned_auc(log_ratings: DataFrame, seed: int) -> DataFrame:
+    split, positives, negatives = _split_and_negatives(log_ratings, seed)
     return _held_out_auc(split, positives, negatives, TUNED, seed)
 
 
@@ -104,7 +107,7 @@ def recommend_by_category(model, site_categories: DataFrame, k: int) -> DataFram
 def _new_site_recommendations(spark, data_dir, k, seed, as_of, days, report_auc):
     ratings = commission.category_revenue_export(spark, data_dir)
     if report_auc:
-        auc = category_model_auc(spark, data_dir, seed).first()
+        auc = _tuned_auc(commission.log_ratings(ratings), seed).first()
         log.warning("category model held-out mean AUC %.6f over %d categories",
                     auc["mean_auc"] or float("nan"), auc["n_users"])
     model = recommend.train_implicit(ratings, seed=seed, **SERVING)

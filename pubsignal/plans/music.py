@@ -3,6 +3,7 @@ scoring with fixed or trained factors, and held-out evaluation."""
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.ml.recommendation import ALSModel
@@ -15,6 +16,8 @@ from pubsignal.operators import evaluate, profile, recommend
 from pubsignal.session import checkpointed, load_table, run_dir
 from pubsignal.sources import lines
 
+log = logging.getLogger(__name__)
+
 SEED = 42
 
 
@@ -185,18 +188,14 @@ def play_top_k_fixed(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
 def negative_samples(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Per user, seeded random catalogue artists outside their held-out
     positives, as many as they have distinct positives."""
-    split = play_split(spark, data_dir, seed=seed)
-    positives = split.where(F.col("split") == "validation")
-    catalogue = item_catalogue(spark, data_dir)
-    return evaluate.sample_negatives(positives, catalogue, seed, "user_id", "artist_id")
+    return _validation_and_negatives(spark, data_dir, seed)[2]
 
 
 def _validation_and_negatives(spark, data_dir, seed):
-    # The split feeds training, positives and negatives: materialise it once.
+    # The split feeds training, positives and the catalogue: materialise it once.
     split = checkpointed(play_split(spark, data_dir, seed=seed))
     positives = split.where(F.col("split") == "validation").select("user_id", "artist_id")
-    negatives = evaluate.sample_negatives(positives, item_catalogue(spark, data_dir), seed,
-                                          "user_id", "artist_id")
+    negatives = evaluate.sample_negatives(positives, split, seed, "user_id", "artist_id")
     return split, positives, negatives
 
 
@@ -247,29 +246,43 @@ def fit_play_model(ratings: DataFrame, seed: int = SEED, **overrides) -> ALSMode
                                     item_col="artist_id", rating_col="rating", **params)
 
 
-def _saved(model: ALSModel, spark: SparkSession, name: str) -> ALSModel:
-    """Persist a fitted model in the shared folder and serve from the saved copy."""
-    path = os.path.join(run_dir(spark, name), "model")
-    model.write().save(path)
+def play_model(spark: SparkSession, ratings: DataFrame, path: str | None = None, seed: int = SEED) -> ALSModel:
+    """The model saved at ``path``, or one trained on ``ratings`` and saved there.
+
+    Without a path, the model goes to a new folder below the shared one, which
+    is logged.
+    """
+    if path is not None and _exists(spark, path):
+        return ALSModel.load(path)
+    path = path or os.path.join(run_dir(spark, "play_model"), "model")
+    fit_play_model(ratings, seed).write().save(path)
+    log.info("play model saved to %s", path)
     return ALSModel.load(path)
 
 
-def train_play_model(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Implicit ALS on all canonical plays; the fitted model is saved and its
-    user and artist factors returned."""
-    model = _saved(fit_play_model(canonical_plays(spark, data_dir), seed), spark, "play_model")
-    return recommend.model_factors(model)
+def _exists(spark: SparkSession, path: str) -> bool:
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
+def train_play_model(spark: SparkSession, data_dir: str, seed: int = SEED,
+                     model_path: str | None = None) -> DataFrame:
+    """Implicit ALS on all canonical plays; the fitted model is saved to
+    ``model_path`` for later use, and its user and artist factors returned."""
+    return recommend.model_factors(play_model(spark, canonical_plays(spark, data_dir), model_path, seed))
 
 
 def named_recommendations(spark: SparkSession, data_dir: str, users: list[int] | None = None,
-                          k: int = 5, seed: int = SEED) -> DataFrame:
+                          k: int = 5, seed: int = SEED, model_path: str | None = None) -> DataFrame:
     """For given users: the artists they played, by name, and the top-k
-    artists a model trained on all canonical plays recommends; the report is
-    written to the shared folder and served from there."""
-    plays = canonical_plays(spark, data_dir)
+    artists that a play-count model recommends.
+
+    The model saved at ``model_path`` is used, if there is one; otherwise one is
+    trained on all canonical plays.  The report is written to the shared folder
+    and served from there."""
     if users is None:
         users = [most_active_user(_plays(spark, data_dir))]
-    model = _saved(fit_play_model(plays, seed), spark, "play_model")
+    model = play_model(spark, canonical_plays(spark, data_dir), model_path, seed)
     names = artist_names(spark, data_dir)
     history = user_history_names(spark, data_dir, users).select(
         "user_id", F.lit("history").alias("kind"), F.lit(None).cast("int").alias("rank"),

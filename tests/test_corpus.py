@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import functions as F
@@ -76,17 +78,53 @@ def test_confusion_and_accuracy_small(spark):
     assert classify.accuracy(p).first().accuracy == pytest.approx(75.0)
 
 
-def test_train_pruned_and_approx_run(spark, sf001):
-    a = corpus.corpus_knn_train_pruned(spark, sf001)
-    b = corpus.corpus_knn_approx(spark, sf001)
-    assert a.count() == b.count() and a.where("predicted is null").count() == 0
-    assert b.where("predicted is null").count() == 0
-
-
-def test_document_term_frame(spark, sf001):
-    df = corpus.document_term_frame(spark, sf001)
-    assert df.count() == spark.read.parquet(f"{sf001}/labelled_text.parquet").count()
-    assert "label" in df.columns and any(c.startswith("term_") for c in df.columns)
+def test_approximate_search_agrees_and_compares_few_pairs(spark, monkeypatch):
+    large = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    compared = []
+    count = classify.compared_pairs
+    monkeypatch.setattr(classify, "compared_pairs", lambda *a: compared.append(count(*a)) or compared[-1])
+    exact = {r.doc_key: r.predicted for r in corpus.corpus_knn_train_pruned(spark, large).collect()}
+    near = {r.doc_key: r.predicted for r in corpus.corpus_knn_approx(spark, large).collect()}
+    n_docs = spark.read.parquet(f"{large}/labelled_text.parquet").count()
+    assert near.keys() == exact.keys() and None not in near.values()
+    assert sum(near[k] == exact[k] for k in exact) >= 0.9 * len(exact)
+    assert sum(compared) < 0.1 * len(exact) * (n_docs - len(exact))
+
+
+def test_document_term_frame_equals_the_long_matrix(spark, sf001):
+    frame = corpus.document_term_frame(spark, sf001)
+    assert frame.count() == spark.read.parquet(f"{sf001}/labelled_text.parquet").count()
+    columns = [c for c in frame.columns if c.startswith("term_")]
+    cells = {}
+    for r in frame.collect():
+        for c in columns:
+            if r[c]:
+                cells[r.doc_key, c[len("term_"):]] = r[c]
+    want = {(r.doc_key, r.term): r.n for r in corpus.class_term_matrices(spark, sf001).collect()}
+    assert cells == want and want
+
+
+@pytest.mark.parametrize("k", [1, 3, 100])
+def test_neighbours_vote_with_ties(spark, k):
+    import random
+    rnd = random.Random(k)
+    # Made-up count vectors with many exact ties.
+    train = [(f"r{i}", rnd.choice("ABC"), [rnd.randint(0, 2) for _ in range(4)]) for i in range(60)]
+    test = [(f"t{i}", [rnd.randint(0, 2) for _ in range(4)]) for i in range(25)]
+    sparse = lambda v: ([i for i, x in enumerate(v) if x], [float(x) for x in v if x])
+    tr = spark.createDataFrame([(d, lab, *sparse(v)) for d, lab, v in train],
+                               "doc_key string, label string, idx array<int>, val array<double>")
+    te = spark.createDataFrame([(d, *sparse(v)) for d, v in test], "doc_key string, idx array<int>, val array<double>")
+    found = classify.nearest_neighbour_labels(te, tr, 4, block_rows=7, k=k)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    want = {}
+    for d, v in test:
+        ranked = sorted((sum((a - b) ** 2 for a, b in zip(v, w)), lab) for _, lab, w in train)
+        farthest = ranked[min(k, len(ranked)) - 1][0]
+        votes = [lab for dist, lab in ranked if dist <= farthest]
+        want[d] = (min(set(votes), key=lambda lab: (-votes.count(lab), lab)), ranked[0][0])
+    assert {r.doc_key: (r.predicted, r.distance) for r in found.collect()} == want
 
 
 def test_train_pruned_equals_brute_force(spark, sf001, duck):

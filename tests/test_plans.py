@@ -47,6 +47,7 @@ def small(spark):
 def test_no_python_rows_and_no_single_partition_windows(spark, small, name):
     plan = _plan(JOBS[name](spark, small))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     if name not in BLOCK_PRODUCTS:
         assert "MapInPandas" not in plan
     lines = plan.splitlines()

@@ -88,3 +88,38 @@ def test_auc_planted_blocks(spark):
     auc = evaluate.mean_auc(evaluate.auc_per_user(recommend.score_pairs(model, pos),
                                                   recommend.score_pairs(model, neg))).first()
     assert auc.mean_auc > 0.8
+
+
+def test_compare_settings_shares_one_split(spark, sf001):
+    rows = advertisers.compare_settings(spark, sf001).collect()
+    assert [tuple(r)[:5] for r in rows] == advertisers.SETTINGS
+    assert all(0.5 < r.mean_auc <= 1 for r in rows) and len({r.mean_auc for r in rows}) > 1
+    tuned = advertisers.category_model_auc(spark, sf001).first().mean_auc
+    assert abs(rows[4].mean_auc - tuned) < 0.1
+
+
+def test_play_model_beats_chance(spark, sf001):
+    assert music.play_model_auc(spark, sf001).first().mean_auc > 0.55
+
+
+def test_saved_play_model_serves_without_training(spark, sf001, tmp_path, monkeypatch):
+    path = str(tmp_path / "model")
+    factors = {(r.side, r.id): list(r.features) for r in music.train_play_model(spark, sf001, model_path=path).collect()}
+
+    def refuse(*args, **more):
+        raise AssertionError("trained again")
+
+    monkeypatch.setattr(music, "fit_play_model", refuse)
+    recs = music.named_recommendations(spark, sf001, model_path=path).where("kind = 'recommended'").collect()
+    assert len(recs) == 5
+    for r in recs:
+        want = sum(a * b for a, b in zip(factors["user", r.user_id], factors["item", r.artist_id]))
+        assert abs(r.score - want) < 1e-3 * max(1.0, abs(want))
+
+
+def test_every_new_site_of_a_known_category_is_served(spark, sf001):
+    recs = advertisers.advertisers_for_new_sites(spark, sf001, report_auc=False)
+    known = {r.user_id for r in advertisers.commission.category_revenue_export(spark, sf001).collect()}
+    sites = advertisers.publishers.recent_site_categories(spark, sf001, "2015-08-01 00:00:00", 10).collect()
+    want = {(r.site_id, r.category_id) for r in sites if r.category_id in known}
+    assert {(r.site_id, r.category_id) for r in recs.collect()} == want and want
