@@ -71,11 +71,11 @@ def repetition_rates(sized: DataFrame, **mix) -> DataFrame:
     targets = source_targets(sizes, **mix).withColumn("whole", F.floor(rate)).withColumn(
         "wanted", (rate - F.col("whole")) * F.col("source_size"))
     so_far = F.sum("size").over(W.partitionBy("source").orderBy("step"))
-    at_step = steps.withColumn("_end", so_far).withColumnRenamed("source", "_source")
+    at_step = steps.where("size > 0").withColumn("_end", so_far).withColumnRenamed("source", "_source")
     # The step in which the wanted words are reached, and how far into it.
     inside = F.when(F.col("_end") - F.col("size") < F.col("wanted"),
                     F.col("step") + F.least(F.lit(1.0), (F.col("wanted") - F.col("_end") + F.col("size")) / F.col("size")))
-    joined = targets.join(at_step, F.col("source").eqNullSafe(F.col("_source")))
+    joined = targets.join(at_step, F.col("source").eqNullSafe(F.col("_source")), "left")
     return joined.groupBy("source", "source_size", "target", "whole").agg(
         (F.coalesce(F.max(inside), F.lit(0.0)) / _STEPS).alias("below"))
 

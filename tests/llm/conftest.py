@@ -1,11 +1,5 @@
-import os
-import sys
-
 import pytest
 
-# Helpers of the surrounding tests, such as compare.py.
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
 
 @pytest.fixture(scope="session")
 def texts():

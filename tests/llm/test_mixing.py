@@ -52,6 +52,19 @@ def test_mix_of_the_tables(spark, sf001):
     assert sorted(map(tuple, mixing.document_mix(spark, sf001).collect())) == sorted(map(tuple, rows))
 
 
+def test_documents_without_words(spark, tmp_path):
+    # Many rows without words, so that some draws have nothing but these near them.
+    rows = [(k, None if k % 3 else "", s) for k in range(300) for s in ("a", "b", None)]
+    rows += [(k, "two words", s) for k in range(300, 340) for s in ("a", None)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = mixing.document_mix(spark, str(tmp_path)).collect()
+    assert len(got) == len(rows)
+    for size in (80, 0):
+        own = [r for r in got if r.source_size == size]
+        assert len({r.target for r in own}) <= 2 and all(r.taken <= 2 * r["size"] for r in own)
+    assert sum(r.taken for r in got) == pytest.approx(240, abs=4)
+
+
 def test_mixed_rows_keep_their_columns(spark, texts):
     rows = [(i, t, s, "x") for i, t in enumerate(texts) for s in ("a", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies string")
