@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,12 +23,15 @@ def map_texts(docs: DataFrame, measure: Callable[[], Callable[[Texts], Iterable[
     """One row per row of ``docs``: its ``keep`` columns as the struct ``doc``, then ``schema``.
 
     ``measure()`` runs once per task and returns the function that turns the
-    texts of a few megabytes of rows into one Arrow array per column of
+    texts of some hundred rows into one Arrow array per column of
     ``schema``.  Carrying the input columns in a struct keeps their names from
     clashing with the new ones.  ``keep`` defaults to all columns.
     """
     keep = docs.columns if keep is None else keep
-    packed = docs.select(F.struct(*[field(c) for c in keep]).alias("doc"), field(text).alias("text"))
+    carried = F.struct(*[field(c) for c in keep]).alias("doc")
+    # A text that is carried along is sent to the task once.
+    place = keep.index(text) if text in keep else None
+    packed = docs.select(carried, field(text).alias("text")) if place is None else docs.select(carried)
     added = T.StructType.fromDDL(schema)
     out = T.StructType([packed.schema["doc"], *added.fields])
     names = out.names
@@ -35,7 +39,8 @@ def map_texts(docs: DataFrame, measure: Callable[[], Callable[[Texts], Iterable[
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = measure()
         for batch in batches:
-            for rows, texts in slices(batch, batch.column(1)):
+            column = batch.column(1) if place is None else pc.struct_field(batch.column(0), [place])
+            for rows, texts in slices(batch, column):
                 yield pa.RecordBatch.from_arrays([rows.column(0), *compute(texts)], names=names)
 
     return packed.mapInArrow(run, out)

@@ -1,6 +1,6 @@
 """Find benchmark passages in training documents with suffix arrays, and remove what they touch.
 
-Every few megabytes of documents form a shard with its own suffix array: the
+Every half megabyte of documents forms a shard with its own suffix array: the
 word positions sorted by the words that follow them.  Each benchmark suffix is
 looked up there by binary search, which gives all places of its verbatim
 matches.  A position whose first words begin no benchmark suffix can't match

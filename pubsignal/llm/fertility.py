@@ -10,6 +10,7 @@ repetition come first.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,10 @@ from pubsignal.llm.columns import map_texts
 from pubsignal.llm.vocabulary import (
     BYTE_LEVEL_FILE,
     PIECE_FILE,
+    PieceTokens,
     byte_level_encoder,
+    encoder,
     read_vocabulary,
-    remembered,
     sentence_piece_encoder,
     vocabulary_path,
 )
@@ -99,7 +101,7 @@ def measure_texts(docs: DataFrame, vocabularies: list[str] | None = None, keep:
     kind = pa.list_(pa.struct([(m, pa.float64()) for m in MEASURES]))
 
     def measure():
-        known = [(remembered(make, source), _byte_tokens(make, source)) for make, source in sources]
+        known = [(PieceTokens(encoder(make, source)), _byte_tokens(make, source)) for make, source in sources]
 
         def compute(texts: Texts):
             words = Spans(texts, NOT_SPACE)
@@ -126,6 +128,7 @@ def measure_texts(docs: DataFrame, vocabularies: list[str] | None = None, keep:
     return map_texts(docs, measure, f"{COUNTS}, fertility array<struct<{fields}>>", keep)
 
 
+@lru_cache(maxsize=4)
 def _byte_tokens(make, source: bytes) -> np.ndarray:
     """By id: 1.0 for tokens that stand for a single byte of a character of several bytes."""
     if make is sentence_piece_encoder:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -17,10 +18,10 @@ from pubsignal.llm.words import Spans, Texts
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
-# Distinct pieces a Python worker remembers, at about 40 bytes each.
-MEMORY = 1_500_000
-
-_encoders: dict[int, "PieceTokens"] = {}
+# Distinct pieces remembered at once, at about 40 bytes each.
+MEMORY = 1_000_000
+# Pieces encoded in one call.
+_CALL = 2000
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -75,7 +76,8 @@ class PieceTokens:
         new[inside] = self.known[at[inside]] != distinct[inside]
         if new.any():
             data, begin, end = spans.data.tobytes(), spans.begin[first[new]], spans.end[first[new]]
-            tokens = self.encode([data[b:e].decode() for b, e in zip(begin.tolist(), end.tolist())])
+            pieces = [data[b:e].decode() for b, e in zip(begin.tolist(), end.tolist())]
+            tokens = [t for k in range(0, len(pieces), _CALL) for t in self.encode(pieces[k:k + _CALL])]
             size = np.fromiter(map(len, tokens), np.int32, len(tokens))
             start = len(self.pool) + np.cumsum(size, dtype=np.int64) - size
             self.pool = np.append(self.pool, np.fromiter(chain.from_iterable(tokens), np.int32))
@@ -88,12 +90,16 @@ class PieceTokens:
         return self.pool[np.repeat(self.start[at][same] - before, size) + np.arange(size.sum())], size
 
 
+@lru_cache(maxsize=4)
+def encoder(make: Callable[[bytes], Callable], vocabulary: bytes) -> Callable[[list[str]], list[list[int]]]:
+    """An encoder that a Python worker loads once."""
+    return make(vocabulary)
+
+
+@lru_cache(maxsize=1)
 def remembered(make: Callable[[bytes], Callable], vocabulary: bytes) -> PieceTokens:
-    """The worker's tokens for one vocabulary, kept from task to task."""
-    key = hash((make.__name__, vocabulary))
-    if key not in _encoders:
-        _encoders[key] = PieceTokens(make(vocabulary))
-    return _encoders[key]
+    """Tokens that a Python worker keeps from task to task, and so all later jobs have less memory."""
+    return PieceTokens(encoder(make, vocabulary))
 
 
 class ByteLevelPieces(Spans):
