@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from pubsignal.llm.columns import map_texts
@@ -36,6 +37,8 @@ PERCENT = 75
 # Document frequencies are counted in this many slots, a table of fixed size.
 SLOT_BITS = 18
 PARITY_WORDS = 8
+# Documents to compare are marked in a bitmap of so many slots (8 MB), a prime.
+_ID_SLOTS = 67_108_859
 _PARITY = [f"parity{k}" for k in range(PARITY_WORDS)]
 
 
@@ -63,6 +66,12 @@ def distinct_ngrams(texts: Texts, size: int = WORDS) -> tuple[np.ndarray, np.nda
     return gram[new], np.searchsorted(document[new], np.arange(len(texts) + 1))
 
 
+def _set_hashes(gram: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One hash per document, the same for equal sets."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(gram), dtype=np.uint64)])
+    return mix(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
+
+
 def ngram_sets(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): its set's size, a hash of it, and its parity bitmap."""
 
@@ -71,11 +80,10 @@ def ngram_sets(docs: DataFrame) -> DataFrame:
             gram, first = distinct_ngrams(texts)
             n = np.diff(first)
             document = np.repeat(np.arange(len(n)), n)
-            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(gram), dtype=np.uint64)])
             slot = document * 64 * PARITY_WORDS + (gram % np.uint64(64 * PARITY_WORDS)).astype(np.int64)
             odd = (np.bincount(slot, minlength=64 * PARITY_WORDS * len(n)) & 1).astype(np.uint8)
             parity = np.packbits(odd).view(np.int64).reshape(len(n), PARITY_WORDS)
-            return [pa.array(n, pa.int64()), pa.array((total[first[1:]] - total[first[:-1]]).view(np.int64)),
+            return [pa.array(n, pa.int64()), pa.array(_set_hashes(gram, first)),
                     *[pa.array(np.ascontiguousarray(parity[:, k])) for k in range(PARITY_WORDS)]]
         return compute
 
@@ -102,56 +110,64 @@ def slot_frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def rare_ngrams(docs: DataFrame, frequency: np.ndarray, percent: int = PERCENT) -> DataFrame:
-    """The prefix of every set: (gram, doc_id, n, place), with places from 0 in order of rarity."""
+    """The prefix of every set: (gram, set, n, place), with places from 0 in order of rarity.
+
+    A set that several documents have can come several times.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequency)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in slices(batch, batch.column(1)):
+            for _, texts in slices(batch, batch.column(0)):
                 gram, first = distinct_ngrams(texts)
                 n = np.diff(first)
+                own = _set_hashes(gram, first)
+                once = np.zeros(len(n), bool)
+                once[np.unique(own, return_index=True)[1]] = True
                 document = np.repeat(np.arange(len(n)), n)
                 gram = gram[np.lexsort((gram, shared.value[gram >> np.uint64(64 - SLOT_BITS)], document))]
                 place = np.arange(len(gram)) - first[:-1][document]
-                keep = place <= n[document] - -(-percent * n[document] // 100)
+                keep = once[document] & (place <= n[document] - -(-percent * n[document] // 100))
                 document = document[keep]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram[keep].view(np.int64)), rows.column(0).take(pa.array(document)),
+                    [pa.array(gram[keep].view(np.int64)), pa.array(own[document]),
                      pa.array(n[document], pa.int32()), pa.array(place[keep], pa.int32())],
-                    names=["gram", "doc_id", "n", "place"])
+                    names=["gram", "set", "n", "place"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(prefixes, "gram long, doc_id long, n int, place int")
+    return docs.select("text").mapInArrow(prefixes, "gram long, set long, n int, place int")
 
 
 def shared_ngrams(rare: DataFrame) -> DataFrame:
-    """Rare n-grams of two or more documents: each with its first document, the hub, and one other.
+    """Rare n-grams of two or more sets: each with its first set, the hub, and one other.
 
-    The hub is the document in which the fewest n-grams are rarer.  Rows are
-    read in order, so nothing of a group is held but its hub.
+    The hub is the set in which the fewest n-grams are rarer.  Rows are read in
+    order, so nothing of a group is held but its hub and its last row.
     """
-    columns = ["gram", "doc_id", "n", "place"]
+    columns = ["gram", "set", "n", "place"]
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hub = None
+        hub, last = (0, 0, 0), None
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            gram, *rest = (c.to_numpy() for c in batch.columns)
-            begins = np.ones(len(gram), bool)
-            begins[1:] = gram[1:] != gram[:-1]
-            continued = hub is not None and hub[0] == gram[0]
-            begins[0] = not continued
+            rows = np.array([c.to_numpy().astype(np.int64) for c in batch.columns])
+            before = np.concatenate([rows[:, :1] if last is None else last, rows], axis=1)[:, :-1]
+            begins, again = rows[0] != before[0], (rows[:2] == before[:2]).all(axis=0)
+            if last is None and rows.shape[1]:
+                begins[0], again[0] = True, False
+            if rows.shape[1]:
+                last = rows[:, -1:]
+            rows, begins = rows[:, ~again], begins[~again]
             # The row of each row's hub; the last batch's hub stands before the first row.
-            at = np.maximum.accumulate(np.where(begins, np.arange(1, len(gram) + 1), 0))
-            hubs = [np.concatenate([[h], c]) for h, c in zip(hub[1:] if hub else (0, 0, 0), rest)]
-            other = ~begins
+            at = np.maximum.accumulate(np.where(begins, np.arange(1, len(begins) + 1), 0))
+            hubs = np.concatenate([np.array(hub)[:, None], rows[1:]], axis=1)[:, at]
+            if len(begins):
+                hub = tuple(hubs[:, -1])
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c[other]) for c in (gram, *rest)] + [pa.array(h[at[other]].astype(c.dtype)) for h, c in zip(hubs, rest)],
+                [pa.array(c[~begins]).cast(t) for c, t in zip([*rows, *hubs], kinds)],
                 names=[*columns, "hub", "hub_n", "hub_place"])
-            hub = (gram[-1], *(h[at[-1]] for h in hubs))
 
-    ordered = rare.repartition("gram").sortWithinPartitions("gram", "place", "doc_id")
-    return ordered.mapInArrow(pair, "gram long, doc_id long, n int, place int, hub long, hub_n int, hub_place int")
+    ordered = rare.repartition("gram").sortWithinPartitions("gram", "place", "set")
+    return ordered.mapInArrow(pair, "gram long, set long, n int, place int, hub long, hub_n int, hub_place int")
 
 
 def least_overlap(n: Column, m: Column, percent: int = PERCENT) -> Column:
@@ -166,43 +182,54 @@ def _may_be_alike(n: Column, place: Column, m: Column, other_place: Column, perc
 
 
 def _suffix_filter(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose parity bitmaps differ in no more slots than n-grams they may not share."""
-    side = {s: sets.select(F.col("doc_id").alias(s), F.col("n_shingles").alias(f"n_{s}"),
-                           F.array(*_PARITY).alias(f"p_{s}")) for s in "ab"}
+    """Pairs of sets (a, b) whose parity bitmaps differ in no more slots than n-grams they may not share.
+
+    Adds a document of either set.
+    """
+    side = {s: sets.select(F.col("set").alias(s), F.col("doc_id").alias(f"doc_{s}"), F.col("n").alias(f"n_{s}"),
+                           F.col("parity").alias(f"p_{s}")) for s in "ab"}
     both = pairs.join(side["a"], "a").join(side["b"], "b")
     apart = sum((F.bit_count(F.col("p_a")[k].bitwiseXOR(F.col("p_b")[k])) for k in range(PARITY_WORDS)), F.lit(0))
     n, m = F.col("n_a"), F.col("n_b")
-    return both.where(apart <= n + m - 2 * least_overlap(n, m, percent)).select("a", "b")
+    return both.where(apart <= n + m - 2 * least_overlap(n, m, percent)).select("a", "b", "doc_a", "doc_b")
+
+
+def _likely_members(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that has the slots of all ``ids``, and so those of few others."""
+    slot = F.pmod("doc_id", F.lit(_ID_SLOTS)) + 1
+    bits = ids.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    parts = np.zeros((_ID_SLOTS // (8 * 4096) + 1, 4096), np.uint8)
+    for part, own in bits.toLocalIterator():
+        parts[part - 1] = np.frombuffer(own, np.uint8)
+    return parts.reshape(-1)
 
 
 def verify(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The pairs (a, b) of document ids whose whole sets are alike."""
+    """The pairs (a, b) of sets, given with a document of each (doc_a, doc_b), that are alike as a whole.
+
+    Texts stay where they are: only the sets of documents that are probably in
+    a pair are made, and the joins drop the others.
+    """
+    likely = docs.sparkSession.sparkContext.broadcast(
+        _likely_members(pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id"))))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            slot = np.mod(batch.column(0).to_numpy(), _ID_SLOTS)
+            batch = batch.filter(pa.array((likely.value[slot >> 3] >> (slot & 7) & 1).astype(bool)))
             for rows, texts in slices(batch, batch.column(1)):
                 gram, first = distinct_ngrams(texts)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array([gram[s:e].tobytes() for s, e in zip(first, first[1:])], pa.binary())],
+                    [rows.column(0), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(gram.view(np.int64)))],
                     names=["doc_id", "grams"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = np.zeros(batch.num_rows, bool)
-            for k in range(batch.num_rows):
-                x, y = (np.frombuffer(batch.column(c)[k].as_buffer(), np.uint64) for c in (2, 3))
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                alike[k] = 100 * common >= percent * (len(x) + len(y) - common)
-            yield batch.select([0, 1]).filter(pa.array(alike))
-
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    path = run_dir(docs.sparkSession, "sets")
-    docs.select(F.col("doc_id").cast("long"), "text").join(involved, "doc_id", "left_semi").mapInArrow(
-        sets, "doc_id long, grams binary").write.parquet(path)
-    stored = docs.sparkSession.read.parquet(path)
+    stored = _store(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sets, "doc_id long, grams array<long>"), "sets")
     for side in "ab":
-        pairs = pairs.join(stored.select(F.col("doc_id").alias(side), F.col("grams").alias(f"grams_{side}")), side)
-    return pairs.select("a", "b", "grams_a", "grams_b").mapInArrow(compare, "a long, b long")
+        pairs = pairs.join(stored.select(F.col("doc_id").alias(f"doc_{side}"), F.col("grams").alias(f"grams_{side}")), f"doc_{side}")
+    common = F.size(F.array_intersect("grams_a", "grams_b"))
+    union = F.size("grams_a") + F.size("grams_b") - common
+    return pairs.where(100 * common >= percent * union).select("a", "b")
 
 
 def _store(rows: DataFrame, name: str) -> DataFrame:
@@ -219,46 +246,49 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     and is linked with nothing.  Rows that share an id count as one document;
     rows without an id are linked with nothing and have no component.
     """
-    sets = _store(ngram_sets(docs), "sizes")
+    each = _store(ngram_sets(docs), "documents")
     known = docs.where("doc_id is not null")
-    # Equal sets are linked at once, and only the first of them is compared with others.
-    full = sets.where("n_shingles > 0 and doc_id is not null")
-    first = full.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first"))
-    same = _store(full.join(first, ["set_hash", "n_shingles"]).select("doc_id", "first").where("doc_id <> first"), "same")
-
-    def first_of(rows: DataFrame, column: str) -> DataFrame:
-        copies = same.select(F.col("doc_id").alias(column), "first")
-        return rows.join(copies, column, "left").withColumn(column, F.coalesce("first", column)).drop("first")
-
-    shared = shared_ngrams(rare_ngrams(known, slot_frequencies(known), percent))
-    shared = _store(first_of(first_of(_store(shared, "shared"), "doc_id"), "hub").where("doc_id <> hub").distinct(), "shared")
-
-    # Each document with the hub that it shares most rare n-grams with.
+    full = each.where("n_shingles > 0 and doc_id is not null")
+    # Documents with equal sets are one from here on.
+    sets = _store(full.groupBy(F.col("set_hash").alias("set")).agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
+        F.array(*[F.first(p) for p in _PARITY]).alias("parity")), "sets")
+    shared = _store(shared_ngrams(rare_ngrams(known, slot_frequencies(known), percent)), "shared")
+
+    # Each set with the hub that it shares most rare n-grams with.
     close = shared.where(_may_be_alike(F.col("n"), F.col("place"), F.col("hub_n"), F.col("hub_place"), percent))
-    nearest = close.groupBy("doc_id", "hub").count().groupBy("doc_id").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
-    tried = _suffix_filter(nearest.select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b"))
-                           .distinct(), sets, percent)
-    links = _store(verify(_store(tried, "pairs"), known, percent), "links")
+    nearest = close.groupBy("set", "hub").count().groupBy("set").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
+    tried = _store(_suffix_filter(nearest.select(F.greatest("set", "hub").alias("a"), F.least("set", "hub").alias("b"))
+                                  .distinct(), sets, percent), "pairs")
+    links = _store(verify(tried, known, percent), "links")
 
-    # What is left: documents of different groups that share a rare n-gram.
+    # What is left: sets of different groups that share a rare n-gram.
     groups = connected_components(links)
-    members = shared.select("gram", "doc_id", "n", "place").union(shared.select("gram", "hub", "hub_n", "hub_place")).distinct()
-    members = members.join(groups, F.col("doc_id") == F.col("id"), "left").select(
-        "gram", "doc_id", "n", "place", F.coalesce("component", "doc_id").alias("group"))
-    members = _store(members, "members")
-    mixed = members.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    members = members.join(mixed.select("gram"), "gram", "left_semi")
+    for member in ("set", "hub"):
+        own = groups.select(F.col("id").alias(member), F.col("component").alias(f"{member}_group"))
+        shared = shared.join(own, member, "left").withColumn(f"{member}_group", F.coalesce(f"{member}_group", member))
+    shared = _store(shared, "grouped")
+    mixed = shared.join(shared.where("set_group <> hub_group").select("gram").distinct(), "gram", "left_semi")
+    either = F.array(F.struct("set", "n", "place", F.col("set_group").alias("group")), F.struct(
+        F.col("hub").alias("set"), F.col("hub_n").alias("n"), F.col("hub_place").alias("place"), F.col("hub_group").alias("group")))
+    members = mixed.select("gram", F.explode(either).alias("m")).select("gram", "m.*").distinct()
     a, b = members.alias("a"), members.alias("b")
     across = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.group") != F.col("b.group")) & (
-        F.col("a.doc_id") > F.col("b.doc_id")) & _may_be_alike(
+        F.col("a.set") > F.col("b.set")) & _may_be_alike(
         F.col("a.n"), F.col("a.place"), F.col("b.n"), F.col("b.place"), percent))
-    pairs = across.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct().join(
+    pairs = across.select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct().join(
         tried, ["a", "b"], "left_anti")
     more = verify(_store(_suffix_filter(pairs, sets, percent), "pairs"), known, percent)
 
-    found = connected_components(links.union(more).union(same))
-    return sets.join(found, F.col("doc_id") == F.col("id"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    # Different texts under one id belong together too.
+    same_id = full.select("set_hash", F.min("set_hash").over(W.partitionBy("doc_id")).alias("b")).where("set_hash <> b")
+    found = connected_components(links.union(more).union(same_id))
+    grouped = each.join(found, F.col("set_hash") == F.col("id"), "left").withColumn(
+        "group", F.coalesce("component", "set_hash"))
+    first = grouped.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("first"))
+    return grouped.join(first, "group", "left").select(
+        "doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("first"))
+        .otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
