@@ -181,6 +181,12 @@ def _may_be_alike(n: Column, place: Column, m: Column, other_place: Column, perc
         F.least(n - place, m - other_place) >= least_overlap(n, m, percent))
 
 
+def _parity_fits(p: Column, q: Column, n: Column, m: Column, percent: int) -> Column:
+    """Suffix filter: every slot whose parity differs stands for an n-gram that the sets don't share."""
+    apart = sum((F.bit_count(p[k].bitwiseXOR(q[k])) for k in range(PARITY_WORDS)), F.lit(0))
+    return apart <= n + m - 2 * least_overlap(n, m, percent)
+
+
 def _suffix_filter(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets (a, b) whose parity bitmaps differ in no more slots than n-grams they may not share.
 
@@ -189,9 +195,8 @@ def _suffix_filter(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     side = {s: sets.select(F.col("set").alias(s), F.col("doc_id").alias(f"doc_{s}"), F.col("n").alias(f"n_{s}"),
                            F.col("parity").alias(f"p_{s}")) for s in "ab"}
     both = pairs.join(side["a"], "a").join(side["b"], "b")
-    apart = sum((F.bit_count(F.col("p_a")[k].bitwiseXOR(F.col("p_b")[k])) for k in range(PARITY_WORDS)), F.lit(0))
-    n, m = F.col("n_a"), F.col("n_b")
-    return both.where(apart <= n + m - 2 * least_overlap(n, m, percent)).select("a", "b", "doc_a", "doc_b")
+    fits = _parity_fits(F.col("p_a"), F.col("p_b"), F.col("n_a"), F.col("n_b"), percent)
+    return both.where(fits).select("a", "b", "doc_a", "doc_b")
 
 
 def _likely_members(ids: DataFrame) -> np.ndarray:
@@ -271,11 +276,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     mixed = shared.join(shared.where("set_group <> hub_group").select("gram").distinct(), "gram", "left_semi")
     either = F.array(F.struct("set", "n", "place", F.col("set_group").alias("group")), F.struct(
         F.col("hub").alias("set"), F.col("hub_n").alias("n"), F.col("hub_place").alias("place"), F.col("hub_group").alias("group")))
-    members = mixed.select("gram", F.explode(either).alias("m")).select("gram", "m.*").distinct()
+    members = mixed.select("gram", F.explode(either).alias("m")).select("gram", "m.*").distinct().join(
+        sets.select("set", "parity"), "set")
     a, b = members.alias("a"), members.alias("b")
     across = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.group") != F.col("b.group")) & (
         F.col("a.set") > F.col("b.set")) & _may_be_alike(
-        F.col("a.n"), F.col("a.place"), F.col("b.n"), F.col("b.place"), percent))
+        F.col("a.n"), F.col("a.place"), F.col("b.n"), F.col("b.place"), percent) & _parity_fits(
+        F.col("a.parity"), F.col("b.parity"), F.col("a.n"), F.col("b.n"), percent))
     pairs = across.select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct().join(
         tried, ["a", "b"], "left_anti")
     more = verify(_store(_suffix_filter(pairs, sets, percent), "pairs"), known, percent)
