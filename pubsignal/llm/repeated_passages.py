@@ -3,8 +3,9 @@
 Of all suffixes (the texts from each word on) only some are kept: where the
 hash of the next few words is the least among its neighbours.  The choice
 depends on the words alone, so a shared passage keeps the same suffixes in each
-document.  Sorting brings equal beginnings together.  Each suffix is compared
-with its neighbour in that order, and the match is extended to both sides.
+document.  Sorting brings equal beginnings together.  Around those that occur
+again, every run of words of the least length is looked up among all others, so
+a passage is found however many texts share a part of it.
 
 Beginnings that occur once, nearly all of them, are dropped before any text is
 looked at again.
@@ -29,30 +30,17 @@ LEAST_WORDS = 50
 _WINDOW, _WORDS = 25, 6
 # Of a passage of LEAST_WORDS, at least so many words follow the first suffix kept in it.
 _HEAD = LEAST_WORDS - _WINDOW + 1
-# Words that a match can need beyond these on either side.
-_SIDE = LEAST_WORDS - _HEAD
 
 
 def _kept_suffixes(texts: Texts) -> tuple[Spans, np.ndarray, np.ndarray, np.ndarray]:
-    """Words, their hashes, the positions of suffixes and the hashes of their first words.
-
-    Of suffixes of one document with equal first words, the first is kept.
-    """
+    """Words, their hashes, the starts of all runs of LEAST_WORDS, and the suffix kept in each run."""
     words = Spans(texts, NOT_SPACE)
     hashes = words.hashes()
-    starts = ngram_starts(words.first, _WINDOW + _WORDS - 1)
+    starts = ngram_starts(words.first, LEAST_WORDS)
     if not len(starts):
-        return words, hashes, np.empty(0, np.int64), np.empty(0, np.uint64)
-    windows = np.lib.stride_tricks.sliding_window_view(ngrams(hashes, _WORDS), _WINDOW)
-    at = np.unique(starts + windows.argmin(axis=1)[starts])
-    at = at[np.isin(at, ngram_starts(words.first, _HEAD), assume_unique=True)]
-    head = ngrams(hashes, _HEAD)[at]
-    document = np.searchsorted(words.first, at, "right")
-    order = np.lexsort((at, head, document))
-    new = np.ones(len(order), bool)
-    new[1:] = (head[order][1:] != head[order][:-1]) | (document[order][1:] != document[order][:-1])
-    keep = np.sort(order[new])
-    return words, hashes, at[keep], head[keep]
+        return words, hashes, starts, starts
+    near = np.lib.stride_tricks.sliding_window_view(ngrams(hashes, _WORDS), _WINDOW)
+    return words, hashes, starts, starts + near.argmin(axis=1)[starts]
 
 
 def suffix_heads(docs: DataFrame) -> DataFrame:
@@ -61,8 +49,15 @@ def suffix_heads(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in slices(batch, batch.column(1)):
-                words, _, at, head = _kept_suffixes(texts)
-                document = np.searchsorted(words.first, at, "right") - 1
+                words, hashes, _, kept = _kept_suffixes(texts)
+                document = np.searchsorted(words.first, kept, "right") - 1
+                head = ngrams(hashes, _HEAD)[kept]
+                # Of suffixes of one document with equal first words, the first is kept.
+                order = np.lexsort((kept, head, document))
+                new = np.ones(len(order), bool)
+                new[1:] = (head[order][1:] != head[order][:-1]) | (document[order][1:] != document[order][:-1])
+                at = np.sort(order[new])
+                at, head, document = kept[at], head[at], document[at]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(head.view(np.int64)), rows.column(0).take(pa.array(document)),
                      pa.array(at - words.first[document], pa.int32())], names=["head", "doc_id", "at"])
@@ -88,74 +83,37 @@ def repeated_heads(heads: DataFrame) -> DataFrame:
     return heads.repartition("head").sortWithinPartitions("head").mapInArrow(repeated, "doc_id long, at int")
 
 
-def suffixes_in_context(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The wanted suffixes with short hashes of the words before and after their first ones.
-
-    The words before are in reverse order, so that both sides begin at the
-    suffix's first words.  Zero stands for a place outside the document.
-    """
+def runs_around(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All runs of LEAST_WORDS in which a wanted suffix was kept: (run, doc_id, start), ``run`` being a hash."""
     rows = docs.select(F.col("doc_id").cast("long"), "text").join(
         wanted.groupBy("doc_id").agg(F.collect_set("at").alias("wanted")), "doc_id").select("doc_id", "text", "wanted")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in slices(batch, batch.column(1)):
-                words, hashes, at, head = _kept_suffixes(texts)
-                document = np.searchsorted(words.first, at, "right") - 1
-                place = at - words.first[document]
+                words, hashes, starts, kept = _kept_suffixes(texts)
+                document = np.searchsorted(words.first, starts, "right") - 1
                 wanted_at = part.column(2)
                 key = np.repeat(np.arange(len(texts)), np.diff(wanted_at.offsets.to_numpy())) << 32 | wanted_at.flatten().to_numpy()
-                chosen = np.isin(document << 32 | place, key)
-                at, head, document, place = at[chosen], head[chosen], document[chosen], place[chosen]
-                short = (hashes >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
-                low, high = words.first[document][:, None], words.first[document + 1][:, None]
-                sides = []
-                for where in (at[:, None] - 1 - np.arange(_SIDE), at[:, None] + _HEAD + np.arange(_SIDE)):
-                    inside = (where >= low) & (where < high)
-                    side = np.where(inside, short[np.where(inside, where, 0)], 0).astype(">u2")
-                    sides.append(pa.FixedSizeBinaryArray.from_buffers(
-                        pa.binary(2 * _SIDE), len(at), [None, pa.py_buffer(side.tobytes())]).cast(pa.binary()))
+                chosen = np.isin(document << 32 | (kept - words.first[document]), key)
+                starts, document = starts[chosen], document[chosen]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(head.view(np.int64)), part.column(0).take(pa.array(document)), pa.array(place, pa.int32()),
-                     *sides], names=["head", "doc_id", "at", "before", "after"])
-
-    return rows.mapInArrow(cut, "head long, doc_id long, at int, before binary, after binary")
-
-
-_MATCH = "other long, other_at int, left int, right int"
+                    [pa.array(ngrams(hashes, LEAST_WORDS)[starts].view(np.int64)), part.column(0).take(pa.array(document)),
+                     pa.array(starts - words.first[document], pa.int32())], names=["run", "doc_id", "start"])
 
+    return rows.mapInArrow(cut, "run long, doc_id long, start int")
 
-def _compare_neighbours(suffixes: DataFrame, side: str, name: str) -> DataFrame:
-    """Sort by first words and one side, and add how far each suffix matches the one before it.
-
-    Rows of equal first words are in one partition already.  They are read in
-    order, and only the last one is held.
-    """
-    columns = suffixes.columns
-    sides = [columns.index(c) for c in ("before", "after")]
-    out = [*columns, *(f"{name}_{c.split()[0]}" for c in _MATCH.split(", "))]
-
-    def common(column: pa.Array) -> np.ndarray:
-        words = np.stack([np.frombuffer(v.as_buffer(), np.uint16) for v in column]).reshape(-1, _SIDE)
-        same = (words[1:] == words[:-1]) & (words[1:] != 0)
-        return np.where(same.all(axis=1), _SIDE, same.argmin(axis=1))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            # The first row of all has itself before it, which is no match.
-            both = pa.Table.from_batches([batch.slice(0, 1) if last is None else last, batch]).combine_chunks().to_batches()[0]
-            head, doc_id, at = (both.column(k).to_numpy() for k in range(3))
-            no_match = (head[1:] != head[:-1]) | (doc_id[1:] == doc_id[:-1])
-            added = [pa.array(v, t, mask=no_match) for v, t in (
-                (doc_id[:-1], pa.int64()), (at[:-1], pa.int32()), *((common(both.column(k)), pa.int32()) for k in sides))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=out)
-            last = batch.slice(batch.num_rows - 1)
 
-    kinds = [f"{f.name} {f.dataType.simpleString()}" for f in suffixes.schema] + [f"{name}_{c}" for c in _MATCH.split(", ")]
-    return suffixes.sortWithinPartitions("head", side, "doc_id").mapInArrow(run, ", ".join(kinds))
+def shared_runs(runs: DataFrame) -> DataFrame:
+    """The runs that another document has too, with the smallest id of one: (doc_id, start, end, other)."""
+    places = runs.repartition("run").groupBy("run", "doc_id").agg(F.collect_set("start").alias("starts"))
+    holders = W.partitionBy("run").orderBy("doc_id")
+    least = F.first("doc_id").over(holders.rowsBetween(W.unboundedPreceding, W.currentRow))
+    # The document with the smallest id has the next one as its other.
+    found = places.select("doc_id", "starts", least.alias("least"), F.lead("doc_id").over(holders).alias("next"))
+    other = F.when(F.col("least") < F.col("doc_id"), F.col("least")).otherwise(F.col("next"))
+    return found.select("doc_id", "starts", other.alias("other")).where("other is not null").select(
+        "doc_id", F.explode("starts").alias("start"), "other").withColumn("end", F.col("start") + LEAST_WORDS)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -163,22 +121,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     One row per passage of a document (doc_id, text): its first word and the
     word after its last one, counted from 0, its length, and the smallest id
-    among the documents it was matched with.  Overlapping passages are one.
+    among the other documents that have LEAST_WORDS words or more of it.  Overlapping passages are one.
     Words are runs of anything but ASCII white space.  A passage that occurs
     several times in one document is reported at its first place there.  Null
     texts and rows without an id have no passages, and rows that share an id
     count as one document.
     """
     docs = docs.where("doc_id is not null")
-    found = suffixes_in_context(docs, repeated_heads(suffix_heads(docs))).repartition("head")
-    # The longest match on one side is next to a suffix only if that side is sorted by.
-    matches = _compare_neighbours(_compare_neighbours(found, "after", "x"), "before", "y")
-    ends = F.array(*[
-        F.struct(F.col(doc).alias("doc_id"), (F.col(at) - F.col(f"{m}_left")).alias("start"),
-                 (F.col(at) + _HEAD + F.col(f"{m}_right")).alias("end"), F.col(other).alias("other"))
-        for m in "xy" for doc, at, other in (("doc_id", "at", f"{m}_other"), (f"{m}_other", f"{m}_other_at", "doc_id"))])
-    long = matches.select(F.explode(ends).alias("s")).select("s.*").where(F.col("end") - F.col("start") >= LEAST_WORDS)
-    spans = long.groupBy("doc_id", "start", "end").agg(F.min("other").alias("other"))
+    spans = shared_runs(runs_around(docs, repeated_heads(suffix_heads(docs))))
     # Spans that overlap an earlier one of their document continue its passage.
     ordered = W.partitionBy("doc_id").orderBy("start", "end")
     reach = F.max("end").over(ordered.rowsBetween(W.unboundedPreceding, -1))

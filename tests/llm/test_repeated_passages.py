@@ -47,6 +47,22 @@ def test_passages_equal_brute_force(spark, texts):
     assert repeated_passages.repeated_passages(frame.limit(0)).count() == 0
 
 
+def test_passage_among_many_shorter_matches(spark):
+    rng = random.Random(8)
+    # Made-up words: two documents share 50, and many others have 49 of the first one's words around them.
+    run = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    docs = []
+    for _ in range(5):
+        passage = run(SIZE)
+        whole = run(40) + passage + run(40)
+        docs += [whole, run(40) + passage + run(40)]
+        docs += [run(40) + whole[k:k + SIZE - 1] + run(40) for k in range(20, 60) for _ in range(4)]
+    rows = [(i, " ".join(w)) for i, w in enumerate(docs)]
+    want = expected(rows)
+    assert len(want) == 10
+    assert found(repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))) == want
+
+
 def test_missing_and_repeated_ids(spark):
     text = " ".join(f"w{k}" for k in range(80))
     rows = [(None, text), (1, text), (1, text), (None, None)]
