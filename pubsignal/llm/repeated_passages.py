@@ -50,14 +50,9 @@ def suffix_heads(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for rows, texts in slices(batch, batch.column(1)):
                 words, hashes, _, kept = _kept_suffixes(texts)
-                document = np.searchsorted(words.first, kept, "right") - 1
-                head = ngrams(hashes, _HEAD)[kept]
-                # Of suffixes of one document with equal first words, the first is kept.
-                order = np.lexsort((kept, head, document))
-                new = np.ones(len(order), bool)
-                new[1:] = (head[order][1:] != head[order][:-1]) | (document[order][1:] != document[order][:-1])
-                at = np.sort(order[new])
-                at, head, document = kept[at], head[at], document[at]
+                at = np.unique(kept)
+                head = ngrams(hashes, _HEAD)[at]
+                document = np.searchsorted(words.first, at, "right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(head.view(np.int64)), rows.column(0).take(pa.array(document)),
                      pa.array(at - words.first[document], pa.int32())], names=["head", "doc_id", "at"])
@@ -123,9 +118,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     word after its last one, counted from 0, its length, and the smallest id
     among the other documents that have LEAST_WORDS words or more of it.  Overlapping passages are one.
     Words are runs of anything but ASCII white space.  A passage that occurs
-    several times in one document is reported at its first place there.  Null
-    texts and rows without an id have no passages, and rows that share an id
-    count as one document.
+    several times in one document is reported at each place.  Null texts and
+    rows without an id have no passages, and rows that share an id count as one
+    document.
     """
     docs = docs.where("doc_id is not null")
     spans = shared_runs(runs_around(docs, repeated_heads(suffix_heads(docs))))

@@ -63,6 +63,17 @@ def test_passage_among_many_shorter_matches(spark):
     assert found(repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))) == want
 
 
+def test_every_place_in_a_document_is_found(spark):
+    word = lambda name, n: [f"{name}{k}" for k in range(n)]
+    passage = word("p", 60)
+    # The passage stands twice in the first document, and its parts stand alone before it.
+    docs = [passage[:40] + word("a", 5) + passage[20:] + word("b", 5) + passage + word("c", 70) + passage, word("d", 9) + passage]
+    rows = [(i, " ".join(w)) for i, w in enumerate(docs)]
+    want = expected(rows)
+    assert len(want[0]) == 120
+    assert found(repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))) == want
+
+
 def test_missing_and_repeated_ids(spark):
     text = " ".join(f"w{k}" for k in range(80))
     rows = [(None, text), (1, text), (1, text), (None, None)]
@@ -74,8 +85,4 @@ def test_missing_and_repeated_ids(spark):
 
 def test_passages_of_the_tables(spark, sf001):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
-    want, got = expected(docs), found(repeated_passages.document_repeats(spark, sf001))
-    assert want.keys() == got.keys()
-    missing = sum(len(want[i] - got[i]) for i in want)
-    extra = sum(len(got[i] - want[i]) for i in want)
-    assert missing <= 0.01 * sum(map(len, want.values())) and extra == 0
+    assert found(repeated_passages.document_repeats(spark, sf001)) == expected(docs)
