@@ -51,6 +51,61 @@ def family(identifier: str) -> str:
     return max((f for f in FREEDOM if name == f or name.startswith(f + "-")), key=len, default=name)
 
 
+def _read(expression: str) -> tuple[tuple[set[str], float] | None, bool]:
+    """The value of the longest well-formed start of an expression, and whether that is all of it."""
+    values: list[tuple[set[str], float]] = []
+    waiting: list[str] = []
+
+    def apply() -> None:
+        operator = waiting.pop()
+        (right, b), (left, a) = values.pop(), values.pop()
+        if operator == "with":
+            values.append((left, (1 + a) / 2))
+            return
+        # The smaller set goes into the larger one, so long expressions take no longer per licence.
+        small, large = sorted((left, right), key=len)
+        large |= small
+        values.append((large, max(a, b) if operator == "or" else min(a, b)))
+
+    # Both stacks where the expression could last have ended; outside brackets they hold a few entries.
+    complete = None
+    whole, wants_value, depth = False, True, 0
+    for match in _TOKEN.finditer(expression):
+        token, whole = match[0], False
+        word = token.lower()
+        if wants_value != (token == "(" or word not in {*_STRENGTH, ")"}):
+            break
+        if token == "(":
+            waiting.append(token)
+            depth += 1
+        elif token == ")":
+            if not depth:
+                break
+            while waiting[-1] != "(":
+                apply()
+            waiting.pop()
+            depth -= 1
+        elif word in _STRENGTH:
+            while waiting and _STRENGTH.get(waiting[-1], 0) >= _STRENGTH[word]:
+                apply()
+            waiting.append(word)
+            wants_value = True
+        elif token[0].isalnum():
+            name = family(token)
+            values.append(({name}, FREEDOM.get(name, UNKNOWN)))
+            wants_value = False
+        else:
+            break
+        if not depth and not wants_value:
+            complete, whole = (values[:], waiting[:]), True
+    if complete is None:
+        return None, False
+    values, waiting = complete
+    while waiting:
+        apply()
+    return values[0], whole
+
+
 def evaluate(expression: str) -> tuple[set[str], float] | None:
     """The licences of an expression and how freely it lets text be used.
 
@@ -58,49 +113,8 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
     strictest, and an exception (with) halves what is missing to 1.  None if
     the expression is malformed.
     """
-    values: list[tuple[set[str], float]] = []
-    waiting: list[str] = []
-
-    def apply() -> None:
-        operator = waiting.pop()
-        (right, b), (left, a) = values.pop(), values.pop()
-        values.append((left, (1 + a) / 2) if operator == "with" else
-                      (left | right, max(a, b) if operator == "or" else min(a, b)))
-
-    wants_value = True
-    try:
-        for token in _TOKEN.findall(expression):
-            word = token.lower()
-            if wants_value != (token == "(" or word not in {*_STRENGTH, ")"}):
-                return None
-            if token == "(":
-                waiting.append(token)
-            elif token == ")":
-                while waiting[-1] != "(":
-                    apply()
-                waiting.pop()
-            elif word in _STRENGTH:
-                while waiting and _STRENGTH.get(waiting[-1], 0) >= _STRENGTH[word]:
-                    apply()
-                waiting.append(word)
-                wants_value = True
-            elif token[0].isalnum():
-                name = family(token)
-                values.append(({name}, FREEDOM.get(name, UNKNOWN)))
-                wants_value = False
-            else:
-                return None
-        while waiting:
-            apply()
-    except IndexError:
-        return None
-    return values[0] if len(values) == 1 and not wants_value else None
-
-
-def _expression_behind(text: str) -> tuple[set[str], float] | None:
-    """Evaluate the longest well-formed start of a line that follows a tag."""
-    tokens = _TOKEN.findall(text)[:64]
-    return next((v for n in range(len(tokens), 0, -1) if (v := evaluate(" ".join(tokens[:n])))), None)
+    value, whole = _read(expression)
+    return value if whole else None
 
 
 FOUND = ("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double")
@@ -143,7 +157,7 @@ def find_licenses(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
                     base.add(label)
             if tagged:
                 for tag in _EXPRESSION.finditer(raw.decode()):
-                    if value := _expression_behind(tag[1]):
+                    if value := _read(tag[1])[0]:
                         all_labels |= value[0]
                         scores.append(value[1])
             return (len(words), len(places), min(places, default=None), max(places, default=None),

@@ -26,6 +26,18 @@ def test_expressions(expression, value):
     assert licenses.evaluate(expression) == (value and (value[0], pytest.approx(value[1])))
 
 
+def test_long_expressions_behind_tags(spark):
+    # Made-up licence lines.
+    many = " AND ".join(f"Made-Up-{k}" for k in range(20_000))
+    lines = ["MIT AND " * 40 + "CC-BY-NC-4.0 */", "(" + "MIT OR " * 40 + "Apache-2.0) AND GPL-2.0-only -->", many,
+             "MIT AND (GPL-2.0-only OR", "MIT OR BSD-3-Clause) AND GPL-2.0-only"]
+    frame = spark.createDataFrame([(k, f"SPDX-License-Identifier: {x}") for k, x in enumerate(lines)], "id int, text string")
+    rows = {r.doc.id: (r.labels, r.score) for r in licenses.find_licenses(frame).collect()}
+    assert rows[0] == ("cc-by-nc,mit", 0.1) and rows[1] == ("apache,gpl,mit", 0.3)
+    assert (rows[2][0].count(",") + 1, rows[2][1]) == (20_000, 0.2)
+    assert rows[3] == ("mit", 1.0) and rows[4] == ("bsd,mit", 1.0)
+
+
 def test_phrases_in_odd_texts(spark, texts):
     # Made-up notices, next to each other and cut by punctuation.
     made_up = ["The MIT-License; mit license MIT\nLICENSE", "lesser general public license, Apache License",
