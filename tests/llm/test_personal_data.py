@@ -50,7 +50,9 @@ def test_spans_equal_plain_patterns(spark, texts):
 def test_checksums_and_context_add_spans(spark):
     # Account and insurance numbers made up for the test.
     rows = [("IBAN GB82 WEST 1234 5698 7654 32.", "iban:5:32"), ("GB82WEST12345698765431", ""),
-            ("her social security number 123-45-6789", "ssn:27:38"), ("part 123-45-6789", "")]
+            ("her social security number 123-45-6789", "ssn:27:38"), ("part 123-45-6789", ""),
+            ("BE68 5390 0754 7034 BIC GEBABEBB", "iban:0:19"), ("ES91 2100 0418 4502 0005 1332 BIC X", "iban:0:29"),
+            ("BE68 5390 0754 7034 GB82 WEST 1234 5698 7654 32", "iban:0:19,iban:20:47")]
     frame = spark.createDataFrame(rows, "text string, want string")
     got = frame.select("want", personal_data.joined_spans(personal_data.personal_data_spans(frame.text))).collect()
     assert all(want == found for want, found in got), got
