@@ -22,6 +22,7 @@ from pubsignal.llm.columns import map_texts
 from pubsignal.llm.vocabulary import (
     BYTE_LEVEL_FILE,
     PIECE_FILE,
+    ByteLevelPieces,
     PieceTokens,
     byte_level_encoder,
     encoder,
@@ -101,7 +102,8 @@ def measure_texts(docs: DataFrame, vocabularies: list[str] | None = None, keep:
     kind = pa.list_(pa.struct([(m, pa.float64()) for m in MEASURES]))
 
     def measure():
-        known = [(PieceTokens(encoder(make, source)), _byte_tokens(make, source)) for make, source in sources]
+        known = [(PieceTokens(encoder(make, source)), _byte_tokens(make, source), make is byte_level_encoder)
+                 for make, source in sources]
 
         def compute(texts: Texts):
             words = Spans(texts, NOT_SPACE)
@@ -109,9 +111,11 @@ def measure_texts(docs: DataFrame, vocabularies: list[str] | None = None, keep:
             inside = (CHARACTER_START & NOT_SPACE)[texts.data]
             chars = _per_document(inside, texts.starts)
             measures = []
-            for tokens, single in known:
-                ids, size = tokens.ids(words)
-                document = np.repeat(words.documents(), size)
+            for tokens, single, byte_level in known:
+                # Byte-level vocabularies have tokens for white space and for words with the space before them.
+                pieces = ByteLevelPieces(texts) if byte_level else words
+                ids, size = tokens.ids(pieces)
+                document = np.repeat(pieces.documents(), size)
                 total = np.maximum(np.bincount(document, minlength=n), 1)
                 measures.append((chars / total, np.bincount(document, single[ids], n) / total,
                                  _entropy(ids.astype(np.int64), document, n)))
@@ -140,8 +144,10 @@ def _byte_tokens(make, source: bytes) -> np.ndarray:
 
     vocabulary = Tokenizer.from_str(source.decode()).get_vocab()
     single = np.zeros(max(vocabulary.values()) + 1)
-    # Byte-level vocabularies write the bytes from 0x80 on as single characters above "~".
-    single[[i for token, i in vocabulary.items() if len(token) == 1 and token > "~"]] = 1
+    # Byte-level vocabularies write the bytes from 0x80 on as single characters above "~",
+    # and among these, white space and control characters as U+0100 to U+0121.
+    single[[i for token, i in vocabulary.items()
+            if len(token) == 1 and token > "~" and not "\u0100" <= token <= "\u0121"]] = 1
     return single
 
 
