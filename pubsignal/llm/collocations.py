@@ -29,7 +29,7 @@ _BREAK = np.isin(_BYTES, np.frombuffer(b".,;:!?\n\v\f\r", np.uint8))
 _WORD = ~(_BREAK | np.isin(_BYTES, np.frombuffer(b" \t", np.uint8)))
 _LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).astype(np.uint8)
 # Text whose n-grams are sorted at once.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 # N-grams that a hash partition of the summaries gets on average.
 _PART_MASS = 1 << 22
 # A summary holds this many times the n-grams that could be frequent, so that few others survive.

@@ -15,7 +15,6 @@ in three steps:
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -82,35 +81,50 @@ def _header(name: str, text: Column) -> Column:
     return F.when(found != "", found)
 
 
-def _before(rows: DataFrame, how: Callable[[Column], Column], value: Column, own: bool) -> DataFrame:
-    """Add ``inside`` and ``earlier``: ``value`` taken over the rows of a block so far, and over the file's blocks before.
-
-    Blocks have a bounded size, so no task gets a whole file.  ``own`` counts the row itself.
-    """
-    blocks = rows.groupBy("file", "block").agg(how(value).alias("_all"))
-    past = W.partitionBy("file").orderBy("block").rowsBetween(W.unboundedPreceding, -1)
-    within = W.partitionBy("file", "block").orderBy("row").rowsBetween(W.unboundedPreceding, 0 if own else -1)
-    return rows.withColumn("inside", how(value).over(within)).join(
-        blocks.select("file", "block", how(F.col("_all")).over(past).alias("earlier")), ["file", "block"])
-
-
 def reachable(links: DataFrame) -> DataFrame:
-    """(file, at) of all records among ``links`` (file, at, next) that lead on from the start of their file.
+    """(file, at) of all places among ``links`` (file, at, next) that lead on from the start of their file.
 
-    Every round doubles the length of the jumps, so a chain of n records takes
+    Every round doubles the length of the jumps, so a chain of n links takes
     about log2(n) rounds.
     """
-    jumps = checkpointed(links.select("file", "at", "next"))
-    found = checkpointed(jumps.where("at = 0").select("file", "at"))
+    jumps, places = links.select("file", "at", "next").where("next is not null"), links.select("file", "at")
+    found = places.where("at = 0")
     while jumps.take(1):
-        onward = jumps.select("file", F.col("at").alias("next"), F.col("next").alias("after"))
-        reached = found.join(jumps, ["file", "at"]).select("file", F.col("next").alias("at"))
         # The end of a file is reached too, but no record begins there.
-        found = checkpointed(found.union(reached.join(links.select("file", "at"), ["file", "at"], "left_semi")))
+        reached = found.join(jumps, ["file", "at"]).select("file", F.col("next").alias("at"))
+        found = checkpointed(found.union(reached.join(places, ["file", "at"], "left_semi")))
+        onward = jumps.select("file", F.col("at").alias("next"), F.col("next").alias("after"))
         jumps = checkpointed(jumps.join(onward, ["file", "next"]).select("file", "at", F.col("after").alias("next")))
     return found
 
 
+def _real_records(pieces: DataFrame) -> DataFrame:
+    """Mark the pieces of archives that begin a record: adds ``at``, ``next`` and ``real``.
+
+    A piece as long as its record leads to the piece behind it, so a run of
+    these is followed in one step.  Blocks have a bounded size, and only their
+    totals are added up for a whole file.
+    """
+    blocks = pieces.groupBy("file", "block").agg(F.sum(F.col("size") + len(BEGIN)).alias("bytes"))
+    past = W.partitionBy("file").orderBy("block").rowsBetween(W.unboundedPreceding, -1)
+    before = blocks.select("file", "block", F.coalesce(F.sum("bytes").over(past), F.lit(0)).alias("before"))
+    within = W.partitionBy("file", "block").orderBy("row").rowsBetween(W.unboundedPreceding, -1)
+    # The text before the first record has no first line of its own.
+    at = F.col("before") - len(BEGIN) + F.coalesce(F.sum(F.col("size") + len(BEGIN)).over(within), F.lit(0))
+    whole = F.coalesce(F.col("length") == F.col("size"), F.lit(False))
+    placed = checkpointed(pieces.withColumn("whole", whole).join(before, ["file", "block"]).select(
+        *_SEGMENT, "whole", at.alias("at"), (at + len(BEGIN) + F.col("length")).alias("next"),
+        F.coalesce(F.count_if(~F.col("whole")).over(within), F.lit(0)).alias("run")))
+
+    run = ["file", "block", "run"]
+    runs = checkpointed(placed.groupBy(run).agg(F.max_by("next", "row").alias("next")))
+    starts = runs.select("file", F.col("next").alias("at")).union(placed.where("at = 0").select("file", "at")).distinct()
+    links = checkpointed(starts.join(placed.select(*run, "at"), ["file", "at"]).join(runs, run))
+    entered = reachable(links).join(links, ["file", "at"]).select(*run, F.col("at").alias("entry"))
+    real = F.coalesce(F.col("at") >= F.col("entry"), F.lit(False)) & F.col("next").isNotNull()
+    return placed.join(entered, run, "left").withColumn("real", real)
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """(headers, block) of every record in the WARC files of ``folder``: its header lines, and the bytes after them.
 
@@ -128,17 +142,18 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     found.withColumn("length", length).write.option("compression", "zstd").parquet(path)
     pieces = spark.read.parquet(path)
 
-    # The text before the first record has no first line of its own.
-    placed = _before(pieces.drop("value"), F.sum, F.col("size") + len(BEGIN), own=False).select(
-        *_SEGMENT, "size", "length", (F.coalesce("inside", F.lit(0)) + F.coalesce("earlier", F.lit(0)) - len(BEGIN)).alias("at"))
-    placed = checkpointed(placed.withColumn("next", F.col("at") + len(BEGIN) + F.col("length")))
-    records = reachable(placed.where("at >= 0 and next is not null"))
-    known = placed.join(records.withColumn("real", F.lit(True)), ["file", "at"], "left")
-    owned = _before(known, F.max, F.when(F.col("real"), F.struct("at", "next")), own=True).withColumn("owner", F.coalesce("inside", "earlier"))
-    # Most pieces are one whole record; the others are few.
+    # Most pieces are one whole record.  The others are put together with what they belong to.
+    marked = checkpointed(_real_records(pieces.drop("value")))
+    stretch = W.partitionBy("file", "block").orderBy("row")
+    last = F.last(F.when(F.col("real"), F.struct("at", "next")), ignorenulls=True)
     path = run_dir(spark, "archive-parts")
-    whole = F.coalesce(F.col("real") & (F.col("next") == F.col("at") + len(BEGIN) + F.col("size")), F.lit(False))
-    owned.where(~whole).select(*_SEGMENT, "at", F.when(F.col("at") < F.col("owner.next"), F.col("owner.at")).alias("owner")).write.parquet(path)
+    carried = marked.where("real").groupBy("file", "block").agg(F.max(F.struct("at", "next")).alias("own"))
+    past = marked.select("file", "block").distinct().join(carried, ["file", "block"], "left").select(
+        "file", "block", F.last("own", ignorenulls=True).over(
+            W.partitionBy("file").orderBy("block").rowsBetween(W.unboundedPreceding, -1)).alias("earlier"))
+    owner = F.coalesce(last.over(stretch), F.col("earlier"))
+    some = marked.join(past, ["file", "block"]).withColumn("owner", owner).where("not (real and whole)")
+    some.select(*_SEGMENT, "at", F.when(F.col("at") < F.col("owner.next"), F.col("owner.at")).alias("owner")).write.parquet(path)
     parts = spark.read.parquet(path)
 
     joined = pieces.join(parts.where("owner is not null"), _SEGMENT).groupBy("file", "owner").agg(
