@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -18,6 +19,13 @@ def field(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system, as Spark keeps a Python worker for later tasks."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU library only
+    if trim:
+        trim(0)
+
+
 def map_texts(docs: DataFrame, measure: Callable[[], Callable[[Texts], Iterable[pa.Array]]], schema: str,
               keep: list[str] | None = None, text: str = "text") -> DataFrame:
     """One row per row of ``docs``: its ``keep`` columns as the struct ``doc``, then ``schema``.
@@ -42,5 +50,7 @@ def map_texts(docs: DataFrame, measure: Callable[[], Callable[[Texts], Iterable[
             column = batch.column(1) if place is None else pc.struct_field(batch.column(0), [place])
             for rows, texts in slices(batch, column):
                 yield pa.RecordBatch.from_arrays([rows.column(0), *compute(texts)], names=names)
+        del compute
+        return_memory()
 
     return packed.mapInArrow(run, out)

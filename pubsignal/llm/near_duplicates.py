@@ -7,6 +7,8 @@ are brought together:
 * prefix filter: only the rarest n-grams of a set are sent to be matched;
 * length and positional filters: the set sizes, and what follows the shared
   n-gram in either order, must leave room for enough others in common;
+* count filter: the first part of the order is made so much longer that alike
+  sets share several of its n-grams, the more the longer they are;
 * suffix filter: bitmaps with the parity of n-grams per slot bound from below
   how many n-grams the sets don't share;
 * the pairs left are compared in full, each once.
@@ -37,6 +39,8 @@ PERCENT = 75
 # Document frequencies are counted in this many slots, a table of fixed size.
 SLOT_BITS = 18
 PARITY_WORDS = 8
+# Alike sets of n n-grams share one more of their rare ones for every so many.
+_SHARE = 64
 # Documents to compare are marked in a bitmap of so many slots (8 MB), a prime.
 _ID_SLOTS = 67_108_859
 _PARITY = [f"parity{k}" for k in range(PARITY_WORDS)]
@@ -72,8 +76,11 @@ def _set_hashes(gram: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
-def ngram_sets(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): its set's size, a hash of it, and its parity bitmap."""
+def ngram_sets(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): its set's size, a hash of it, and its parity bitmap.
+
+    Rows have their doc_id, or with ``keep`` these columns in the struct ``doc``.
+    """
 
     def measure():
         def compute(texts: Texts):
@@ -88,7 +95,8 @@ def ngram_sets(docs: DataFrame) -> DataFrame:
         return compute
 
     schema = ", ".join(["n_shingles long", "set_hash long", *(f"{p} long" for p in _PARITY)])
-    return map_texts(docs, measure, schema, keep=["doc_id"]).select("doc.doc_id", "n_shingles", "set_hash", *_PARITY)
+    return map_texts(docs, measure, schema, keep or ["doc_id"]).select(
+        "doc" if keep else "doc.doc_id", "n_shingles", "set_hash", *_PARITY)
 
 
 def slot_frequencies(docs: DataFrame) -> np.ndarray:
@@ -127,7 +135,7 @@ def rare_ngrams(docs: DataFrame, frequency: np.ndarray, percent: int = PERCENT)
                 document = np.repeat(np.arange(len(n)), n)
                 gram = gram[np.lexsort((gram, shared.value[gram >> np.uint64(64 - SLOT_BITS)], document))]
                 place = np.arange(len(gram)) - first[:-1][document]
-                keep = once[document] & (place <= n[document] - -(-percent * n[document] // 100))
+                keep = once[document] & (place <= n[document] - -(-percent * n[document] // 100) + n[document] // _SHARE)
                 document = document[keep]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(gram[keep].view(np.int64)), pa.array(own[document]),
@@ -175,10 +183,23 @@ def least_overlap(n: Column, m: Column, percent: int = PERCENT) -> Column:
     return F.ceil(percent * (n + m) / (100 + percent))
 
 
-def _may_be_alike(n: Column, place: Column, m: Column, other_place: Column, percent: int) -> Column:
-    """Length and positional filters, for the first n-gram that two sets share."""
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (
-        F.least(n - place, m - other_place) >= least_overlap(n, m, percent))
+def _fits_in_length(n: Column, m: Column, percent: int) -> Column:
+    """Length filter."""
+    return 100 * F.least(n, m) >= percent * F.greatest(n, m)
+
+
+def _may_be_alike(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets (a, b) that can be alike, from a row for every rare n-gram that they share.
+
+    Rows have the sizes n_a and n_b and the places of the n-gram, place_a and
+    place_b.  Adds ``count``, the number of rows.  This is the count filter, and
+    the positional filter at the first n-gram shared.
+    """
+    pairs = shared.groupBy("a", "b", "n_a", "n_b").agg(
+        F.count("*").alias("count"), F.min("place_a").alias("place_a"), F.min("place_b").alias("place_b"))
+    return pairs.where((F.col("count") > F.floor(F.least("n_a", "n_b") / _SHARE)) & (
+        F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+        >= least_overlap(F.col("n_a"), F.col("n_b"), percent)))
 
 
 def _parity_fits(p: Column, q: Column, n: Column, m: Column, percent: int) -> Column:
@@ -243,15 +264,11 @@ def _store(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
+def alike_sets(docs: DataFrame, each: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Pairs of sets of ``docs`` that are alike, enough of them to connect all that are.
 
-    Documents are linked if their sets are alike; the component is the smallest
-    id that links lead to.  A null text, or one without words, has an empty set
-    and is linked with nothing.  Rows that share an id count as one document;
-    rows without an id are linked with nothing and have no component.
+    ``each`` has the stored :func:`ngram_sets` of ``docs``.
     """
-    each = _store(ngram_sets(docs), "documents")
     known = docs.where("doc_id is not null")
     full = each.where("n_shingles > 0 and doc_id is not null")
     # Documents with equal sets are one from here on.
@@ -261,8 +278,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     shared = _store(shared_ngrams(rare_ngrams(known, slot_frequencies(known), percent)), "shared")
 
     # Each set with the hub that it shares most rare n-grams with.
-    close = shared.where(_may_be_alike(F.col("n"), F.col("place"), F.col("hub_n"), F.col("hub_place"), percent))
-    nearest = close.groupBy("set", "hub").count().groupBy("set").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
+    close = _may_be_alike(shared.where(_fits_in_length(F.col("n"), F.col("hub_n"), percent)).select(
+        F.col("set").alias("a"), F.col("hub").alias("b"), F.col("n").alias("n_a"), F.col("hub_n").alias("n_b"),
+        F.col("place").alias("place_a"), F.col("hub_place").alias("place_b")), percent)
+    nearest = close.groupBy(F.col("a").alias("set")).agg(F.max_by("b", F.struct("count", "b")).alias("hub"))
     tried = _store(_suffix_filter(nearest.select(F.greatest("set", "hub").alias("a"), F.least("set", "hub").alias("b"))
                                   .distinct(), sets, percent), "pairs")
     links = _store(verify(tried, known, percent), "links")
@@ -280,16 +299,28 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         sets.select("set", "parity"), "set")
     a, b = members.alias("a"), members.alias("b")
     across = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.group") != F.col("b.group")) & (
-        F.col("a.set") > F.col("b.set")) & _may_be_alike(
-        F.col("a.n"), F.col("a.place"), F.col("b.n"), F.col("b.place"), percent) & _parity_fits(
+        F.col("a.set") > F.col("b.set")) & _fits_in_length(F.col("a.n"), F.col("b.n"), percent) & _parity_fits(
         F.col("a.parity"), F.col("b.parity"), F.col("a.n"), F.col("b.n"), percent))
-    pairs = across.select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct().join(
+    pairs = _may_be_alike(across.select(*[
+        F.col(f"{side}.{c}").alias(name) for side in "ab" for c, name in (
+            ("set", side), ("n", f"n_{side}"), ("place", f"place_{side}"))]), percent).select("a", "b").join(
         tried, ["a", "b"], "left_anti")
-    more = verify(_store(_suffix_filter(pairs, sets, percent), "pairs"), known, percent)
+    return links.union(verify(_store(_suffix_filter(pairs, sets, percent), "pairs"), known, percent))
+
+
+def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
-    # Different texts under one id belong together too.
-    same_id = full.select("set_hash", F.min("set_hash").over(W.partitionBy("doc_id")).alias("b")).where("set_hash <> b")
-    found = connected_components(links.union(more).union(same_id))
+    Documents are linked if their sets are alike; the component is the smallest
+    id that links lead to.  Ids are whole numbers.  A null text, or one without
+    words, has an empty set and is linked with nothing.  Rows that share an id
+    count as one document; rows without an id are linked with nothing and have
+    no component.
+    """
+    each = _store(ngram_sets(docs), "documents")
+    same_id = each.where("n_shingles > 0 and doc_id is not null").select(
+        "set_hash", F.min("set_hash").over(W.partitionBy("doc_id")).alias("b")).where("set_hash <> b")
+    found = connected_components(alike_sets(docs, each, percent).union(same_id))
     grouped = each.join(found, F.col("set_hash") == F.col("id"), "left").withColumn(
         "group", F.coalesce("component", "set_hash"))
     first = grouped.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("first"))
@@ -298,15 +329,30 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` (doc_id, text and any others) without near copies of a smaller doc_id.
 
-    Of rows that share an id, one stays.  Rows without an id all stay.
+    Unlike texts that share an id are documents of their own and both stay.  Of
+    rows with the same id and the same set, the one with the first text stays,
+    and of equal texts one by a hash of the other columns.  Rows without an id
+    all stay, and so do texts without words under ids of their own.
     """
-    groups = near_duplicate_groups(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where("doc_id is null"))
+    each = _store(ngram_sets(docs), "documents")
+    found = connected_components(alike_sets(docs, each, percent))
+    sets = each.where("doc_id is not null").select("doc_id", "set_hash", "n_shingles")
+    grouped = sets.join(found, F.col("set_hash") == F.col("id"), "left").withColumn("group", F.coalesce("component", "set_hash"))
+    first = grouped.where("n_shingles > 0").groupBy("group").agg(F.min(F.struct("doc_id", "set_hash")).alias("first"))
+    own = F.struct("doc_id", "set_hash")
+    copies = _store(grouped.join(first, "group").where(own != F.col("first")).select("doc_id", "set_hash"), "copies")
+
+    # Only rows that share their id have to be told apart by more than that; texts of the others stay in place.
+    repeated = _store(sets.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    single = docs.join(copies.select("doc_id").union(repeated).distinct(), "doc_id", "left_anti")
+    again = ngram_sets(docs.join(repeated, "doc_id", "left_semi").select(docs.columns), docs.columns)
+    order = W.partitionBy("doc.doc_id", "set_hash").orderBy("doc.text", F.xxhash64("doc"))
+    again = (again.withColumn("doc_id", F.col("doc.doc_id")).join(copies, ["doc_id", "set_hash"], "left_anti")
+             .withColumn("_place", F.row_number().over(order)).where("_place = 1"))
+    return single.select(docs.columns).union(again.select(*[F.col("doc")[c].alias(c) for c in docs.columns]))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
