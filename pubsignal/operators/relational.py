@@ -49,6 +49,17 @@ def category_revenue(fact: DataFrame, site_dim: DataFrame, month_from: int = 201
     )
 
 
+def earning_publishers(fact: DataFrame, site_dim: DataFrame, website: DataFrame) -> DataFrame:
+    """Pairs (publisher_id, advertiser_cid) with a total commission above 0 over all the publisher's websites."""
+    dims = site_dim.select(F.col("dimension_key").alias("dim_website"), F.col("website_id").alias("id"))
+    owners = website.select("id", F.col("company").alias("publisher_id"))
+    return (
+        _pre_aggregate_commission(fact).join(dims, "dim_website").join(owners, "id")
+        .groupBy("publisher_id", "advertiser_cid").agg(F.sum("amount").alias("total"))
+        .where("total > 0").select("publisher_id", "advertiser_cid")
+    )
+
+
 def site_advertiser_ratings(fact: DataFrame, site_dim: DataFrame) -> DataFrame:
     """Total commission per website and advertiser over all months and keys."""
     dims = site_dim.where(F.col("website_id").isNotNull()).select(

@@ -9,10 +9,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubsignal.operators import evaluate, recommend
-from pubsignal.plans import commission, publishers
+from pubsignal.operators import evaluate, recommend, relational
+from pubsignal.operators.sparse_top_k import sparse_top_k
+from pubsignal.plans import commission, publisher_text, publishers
 from pubsignal.plans.music import fixed_dot_sql, with_split
-from pubsignal.session import checkpointed, run_dir
+from pubsignal.session import checkpointed, load_table, run_dir
+from pubsignal.sources import lines
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +48,111 @@ def advertisers_for_site(spark: SparkSession, data_dir: str, sites: list[int] |
     return recs.select("site_id", F.col("rank").cast("int"), "advertiser_cid", "score")
 
 
+def _hits(users: DataFrame, items: DataFrame, k: int, pairs: DataFrame) -> int:
+    """How many of ``pairs`` stand in their website's list of the k best advertisers."""
+    top = recommend.top_k_by_factors(users, items, k).select(F.col("user_id").alias("site_id"), F.col("item_id").alias("advertiser_cid"))
+    return top.join(pairs, ["site_id", "advertiser_cid"], "left_semi").count()
+
+
+def site_recommendation_backtest(spark: SparkSession, data_dir: str, last_month: int = 201506,
+                                 k: int = 10, seed: int = SEED) -> DataFrame:
+    """Do recommendations made after ``last_month`` come true in the months that follow?
+
+    A new pair is a website and an advertiser with commission only later.  For
+    each website with new pairs and some past, two lists of k advertisers that
+    it did not work with yet are compared with them: those of a model trained
+    on the past, and the advertisers with most websites.  Returns one row:
+    n_sites, n_new_pairs, popular_hits, model_hits.
+    """
+    facts, sites = load_table(spark, data_dir, "comm_aggr_month"), load_table(spark, data_dir, "dim_website")
+    path = os.path.join(run_dir(spark, "past_ratings"), "ratings")
+    relational.site_advertiser_ratings(facts.where(F.col("month") <= last_month), sites).write.csv(path)
+    past = lines.read_site_ratings(spark, path)
+    pairs = past.select(F.col("user_id").cast("bigint").alias("site_id"), F.col("item_id").cast("bigint").alias("advertiser_cid"))
+    known = checkpointed(pairs.groupBy("site_id").agg(F.collect_set("advertiser_cid").alias("known")))
+    later = relational.site_advertiser_ratings(facts.where(F.col("month") > last_month), sites).where("rating > 0")
+    new = checkpointed(later.select("site_id", "advertiser_cid").join(known, "site_id", "left_semi")
+                       .join(pairs, ["site_id", "advertiser_cid"], "left_anti"))
+    served = known.join(new, "site_id", "left_semi").withColumnRenamed("site_id", "id")
+
+    popular = pairs.groupBy(F.col("advertiser_cid").alias("id")).agg(F.array(F.count("*")).alias("features"))
+    popular_hits = _hits(served.withColumn("features", F.array(F.lit(1))), popular, k, new)
+    model_hits = 0
+    if popular_hits or new.take(1):
+        model = recommend.train_implicit(past, seed=seed, **SERVING)
+        model_hits = _hits(served.join(model.userFactors, "id"), model.itemFactors, k, new)
+    return new.agg(F.count_distinct("site_id").alias("n_sites"), F.count("*").alias("n_new_pairs")).select(
+        "*", F.lit(popular_hits).cast("bigint").alias("popular_hits"), F.lit(model_hits).cast("bigint").alias("model_hits"))
+
+
+# Without the model's hits, which depend on its training.
+SITE_RECOMMENDATION_BACKTEST_SQL = """
+WITH r AS (
+  SELECT d.website_id AS site_id, f.advertiser_cid, f.month > 201506 AS later, sum(f.sum_comm_amount_usd) AS total
+  FROM comm_aggr_month f JOIN dim_website d ON f.dim_website = d.dimension_key
+  WHERE d.website_id IS NOT NULL GROUP BY 1, 2, 3 HAVING sum(f.sum_comm_amount_usd) IS NOT NULL),
+past AS (SELECT site_id, advertiser_cid FROM r WHERE NOT later),
+fresh AS (
+  SELECT site_id, advertiser_cid FROM r WHERE later AND total > 0 AND site_id IN (SELECT site_id FROM past)
+    AND (site_id, advertiser_cid) NOT IN (SELECT (site_id, advertiser_cid) FROM past)),
+popular AS (SELECT advertiser_cid, count(*) AS n FROM past GROUP BY 1),
+lists AS (
+  SELECT site_id, advertiser_cid
+  FROM (SELECT DISTINCT site_id FROM fresh) s CROSS JOIN popular p
+  WHERE (site_id, advertiser_cid) NOT IN (SELECT (site_id, advertiser_cid) FROM past)
+  QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY n DESC, advertiser_cid) <= 10)
+SELECT (SELECT count(DISTINCT site_id) FROM fresh) AS n_sites, (SELECT count(*) FROM fresh) AS n_new_pairs,
+       (SELECT count(*) FROM lists JOIN fresh USING (site_id, advertiser_cid)) AS popular_hits
+"""
+
+
+def advertisers_by_description(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Advertisers that earn with publishers who describe themselves alike.
+
+    An advertiser's profile is the sum of the description vectors (TF-IDF, scaled
+    to length 1) of all publishers that it has a positive total commission with.
+    Every publisher with a description, even one without any commission yet,
+    gets the k profiles with the highest cosine among advertisers that it
+    doesn't earn with.
+    """
+    weights = checkpointed(publisher_text.publisher_tfidf(spark, data_dir).select(
+        F.col("publisher_id").alias("id"), "term", F.col("tfidf").alias("w")))
+    earns = checkpointed(relational.earning_publishers(
+        *(load_table(spark, data_dir, t) for t in ("comm_aggr_month", "dim_website", "website"))))
+    unit = checkpointed(_scaled(weights))
+    profiles = unit.join(earns, unit["id"] == earns["publisher_id"]).groupBy(
+        F.col("advertiser_cid").alias("id"), "term").agg(F.sum("w").alias("w"))
+    return sparse_top_k(unit, _scaled(checkpointed(profiles)), k, earns.select(
+        F.col("publisher_id").alias("id"), F.col("advertiser_cid").alias("item_id"))).select(
+        F.col("user_id").alias("publisher_id"), "rank", F.col("item_id").alias("advertiser_cid"), "score")
+
+
+def _scaled(weights: DataFrame) -> DataFrame:
+    """Vectors (id, term, w) scaled to length 1."""
+    norms = weights.groupBy("id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    return weights.join(norms, "id").select("id", "term", (F.col("w") / F.col("norm")).alias("w"))
+
+
+ADVERTISERS_BY_DESCRIPTION_SQL = f"""
+WITH v AS ({publisher_text.PUBLISHER_TFIDF_SQL}),
+unit AS (SELECT publisher_id, term, tfidf / sqrt(sum(tfidf * tfidf) OVER (PARTITION BY publisher_id)) AS w FROM v),
+earns AS (
+  SELECT s.company AS publisher_id, f.advertiser_cid
+  FROM comm_aggr_month f JOIN dim_website d ON f.dim_website = d.dimension_key JOIN website s ON s.id = d.website_id
+  GROUP BY 1, 2 HAVING sum(f.sum_comm_amount_usd) > 0),
+summed AS (SELECT advertiser_cid, term, sum(w) AS w FROM unit JOIN earns USING (publisher_id) GROUP BY 1, 2),
+profile AS (SELECT advertiser_cid, term, w / sqrt(sum(w * w) OVER (PARTITION BY advertiser_cid)) AS w FROM summed),
+scores AS (
+  SELECT publisher_id, advertiser_cid, round(sum(unit.w * profile.w), 6) AS score
+  FROM unit JOIN profile USING (term) GROUP BY 1, 2)
+SELECT publisher_id, CAST(row_number() OVER best AS INTEGER) AS rank, advertiser_cid, score
+FROM scores ANTI JOIN earns USING (publisher_id, advertiser_cid)
+WHERE score > 0
+WINDOW best AS (PARTITION BY publisher_id ORDER BY score DESC, advertiser_cid)
+QUALIFY row_number() OVER best <= 10
+"""
+
+
 def _split_and_negatives(ratings: DataFrame, seed: int):
     # Every setting trains on and scores against this one split.
     split = checkpointed(with_split(ratings, "user_id", "item_id", 0.9, seed))

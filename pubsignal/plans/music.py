@@ -272,6 +272,31 @@ def train_play_model(spark: SparkSession, data_dir: str, seed: int = SEED,
     return recommend.model_factors(play_model(spark, canonical_plays(spark, data_dir), model_path, seed))
 
 
+def _plays_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """Plays from text files of ``user artist count`` lines."""
+    return lines.read_interactions(spark, path).withColumnRenamed("item_id", "artist_id")
+
+
+def train_from_files(spark: SparkSession, plays_path: str, model_path: str, seed: int = SEED) -> None:
+    """Train a play model on text files of ``user artist count`` and save it to ``model_path``."""
+    fit_play_model(_plays_from_files(spark, plays_path), seed).write().save(model_path)
+
+
+def recommend_to_newcomers(spark: SparkSession, plays_path: str, model_path: str, k: int = 5) -> DataFrame:
+    """Top-k artists for listeners whom the saved model has not seen, without training it again.
+
+    ``plays_path`` has their plays as ``user artist count`` lines.  Artists that
+    the model doesn't know are ignored; who played no other gets no rows.
+    Played artists may be recommended.
+    """
+    model = ALSModel.load(model_path)
+    artists = model.itemFactors.select(F.col("id").cast("bigint").alias("id"), "features")
+    plays = _plays_from_files(spark, plays_path).withColumnRenamed("artist_id", "item_id")
+    listeners = recommend.fold_in(artists, plays, reg=PLAY_MODEL["reg"], alpha=PLAY_MODEL["alpha"])
+    return recommend.top_k_by_factors(listeners, artists, k).select(
+        "user_id", F.col("rank").cast("int"), F.col("item_id").alias("artist_id"), "score")
+
+
 def named_recommendations(spark: SparkSession, data_dir: str, users: list[int] | None = None,
                           k: int = 5, seed: int = SEED, model_path: str | None = None) -> DataFrame:
     """For given users: the artists they played, by name, and the top-k
