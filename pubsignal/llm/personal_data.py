@@ -90,9 +90,21 @@ KINDS = (
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda m: ~m.rlike("^(000|666|9)|-00-|-0000$"), 0.3, r"\bssn\b|social security", False),
 )
+# Spans added to one list before lists are joined.
+BLOCK = 256
 SPAN = "struct<start:long,rank:int,kind:string,end:long,score:double>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _no_spans(depth: int) -> Column:
+    kind = "struct<start:long,end:long,match:string,near:string>"
+    return F.from_json(F.lit("[]"), "array<" * depth + kind + ">" * depth)
+
+
 def _spans_of(text: Column, rank: int, kind: Kind) -> Column:
     """The confirmed spans of one kind; the text around matches gives their positions."""
     between, found = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
@@ -107,8 +119,19 @@ def _spans_of(text: Column, rank: int, kind: Kind) -> Column:
                                     F.left(part["after"], F.lit(CONTEXT_CHARS))).alias("near"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    nothing = F.from_json(F.lit("[]"), "array<struct<start:long,end:long,match:string,near:string>>")
-    placed = F.aggregate(parts, F.struct(F.lit(0).cast("long").alias("at"), nothing.alias("spans")), add)["spans"]
+    def place(whole: Column) -> Column:
+        """Spans with their positions, put together in blocks, as adding to a long list copies it."""
+        last = F.greatest(F.floor((F.size(whole) - 1) / BLOCK), F.lit(0)).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(whole, k * BLOCK + 1, F.lit(BLOCK)))
+
+        def add_block(state: Column, block: Column) -> Column:
+            own = F.aggregate(block, F.struct(state["at"].alias("at"), _no_spans(1).alias("spans")), add)
+            return _once(own, lambda s: F.struct(s["at"].alias("at"), F.concat(state["spans"], F.array(s["spans"])).alias("spans")))
+
+        start = F.struct(F.lit(0).cast("long").alias("at"), _no_spans(2).alias("spans"))
+        return F.flatten(F.aggregate(blocks, start, add_block)["spans"])
+
+    placed = _once(parts, place)
     scored = F.transform(F.filter(placed, lambda s: kind.confirm(s["match"])), lambda s: F.struct(
         s["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"), s["end"].alias("end"),
         (kind.score + F.when(F.lower(s["near"]).rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)).alias("score")))

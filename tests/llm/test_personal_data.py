@@ -1,6 +1,8 @@
 import hashlib
 import re
 
+from pyspark.sql import functions as F
+
 from pubsignal.llm import personal_data
 
 PATTERNS = {
@@ -69,3 +71,10 @@ def test_personal_data_of_the_tables(spark, sf001):
         assert [rows[d.doc_id][f"n_{k}"] for k in PATTERNS] == [want.count(f"{k}:") for k in PATTERNS]
     plan = frame._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_many_spans_in_one_text(spark):
+    """Positions go on over the blocks in which long lists are put together."""
+    text = " ".join(f"é{k} a{k}@b.org" for k in range(1500))  # addresses made up for the test
+    found = spark.createDataFrame([(text,)], "text string").select(personal_data.personal_data_spans(F.col("text")).alias("s")).first().s
+    assert [(s.start, s.end) for s in found] == [m.span() for m in re.finditer(r"a[0-9]+@b\.org", text)]
