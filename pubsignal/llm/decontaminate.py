@@ -58,7 +58,7 @@ class BenchmarkIndex:
         self.keys, first, same = np.unique(keys, return_index=True, return_inverse=True)
         self.length = length[first]
         order = np.argsort(same, kind="stable")
-        self.items = item[order]
+        self.items, self.places = item[order], at[order]
         self.offset = np.searchsorted(same[order], np.arange(len(self.keys) + 1))
         self.heads = {}
         for size in np.unique(np.minimum(self.length, _HEAD)):
@@ -87,6 +87,23 @@ class BenchmarkIndex:
         window = np.repeat(np.arange(len(found)), found)
         return at[np.repeat(low - np.cumsum(found) + found, found) + np.arange(len(window))], window
 
+    def verbatim(self, words: Spans, at: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Matches in one piece of one item: document, length in words, first word and item of each.
+
+        Windows that follow each other in a document and in an item are one match.
+        """
+        count = self.offset[window + 1] - self.offset[window]
+        place = np.repeat(self.offset[window] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        at, size = np.repeat(at, count), np.repeat(self.length[window], count)
+        item, shift = self.items[place], self.places[place] - at
+        document = np.searchsorted(words.first, at, "right") - 1
+        order = np.lexsort((at, shift, item, document))
+        at, size, item, shift, document = (x[order] for x in (at, size, item, shift, document))
+        goes_on = (np.diff(at) == 1) & (np.diff(shift) == 0) & (np.diff(item) == 0) & (np.diff(document) == 0)
+        first = np.flatnonzero(np.concatenate([np.ones(min(1, len(at)), bool), ~goes_on]))
+        last = np.append(first[1:], len(at))[:len(first)] - 1
+        return document[first], at[last] + size[last] - at[first], at[first] - words.first[document[first]], item[first]
+
 
 def _blocks(benchmark: DataFrame, block_bytes: int, window: int):
     """Benchmark indexes of bounded size that together cover every item once."""
@@ -100,7 +117,8 @@ def _blocks(benchmark: DataFrame, block_bytes: int, window: int):
             yield BenchmarkIndex(block["item_id"].to_pylist(), pa.concat_arrays(block["text"].chunks), window)
 
 
-MATCHES = "n_words long, n_hit long, items array<string>, longest_match long, longest_at long, covered binary"
+MATCHES = ("n_words long, n_hit long, items array<string>, longest_match long, longest_at long, "
+           "longest_item string, covered binary")
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = None,
@@ -108,8 +126,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, keep: list[str] | N
     """Per document, what of it also stands in ``benchmark`` (item_id, text).
 
     Adds to ``doc`` (see :func:`~pubsignal.llm.columns.map_texts`): its words,
-    the words inside matches, the items matched, the longest run of matched
-    words with its first word's position, and a bitmap of the matched words.
+    the words inside matches, the items matched, the longest verbatim match with
+    its first word's position and its item (of equal ones the first, then the
+    smallest item), and a bitmap of the matched words.
     Words are lower-cased runs of ASCII letters, digits and non-ASCII
     characters.  A null text has no words, an item without id goes by the empty
     string, and repeated items count once.  Without items nothing matches.
@@ -124,6 +143,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, keep: list[str] | N
             n = len(texts)
             hit = np.zeros(len(words) + 1, np.int32)
             pairs = []
+            best: dict[int, tuple[int, int, str]] = {}
             for block in blocks:
                 index = block.value
                 at, found = index.search(words)
@@ -134,6 +154,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, keep: list[str] | N
                 for pair in once:
                     d, w = divmod(int(pair), len(index.keys))
                     pairs.extend((d, i) for i in index.ids[index.items[index.offset[w]:index.offset[w + 1]]])
+                for d, size, first, item in zip(*(x.tolist() for x in index.verbatim(words, at, found))):
+                    best[d] = min(best.get(d, (0, 0, "")), (-size, first, index.ids[item]))
                 if len(blocks) > 1:  # read again from the executor's disk for the next texts
                     del block._value
             covered = np.cumsum(hit[:-1]) > 0
@@ -142,16 +164,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, keep: list[str] | N
             for d, i in sorted(set(pairs)):
                 items[d].append(i)
             n_hit = total[words.first[1:]] - total[words.first[:-1]]
-            longest, where, bitmap = [0] * n, [None] * n, [None] * n
+            bitmap = [None] * n
             for d in np.flatnonzero(n_hit):
                 own = covered[words.first[d]:words.first[d + 1]]
-                edges = np.flatnonzero(np.diff(np.concatenate([[False], own, [False]]))).reshape(-1, 2)
-                best = int(np.argmax(edges[:, 1] - edges[:, 0]))
-                longest[d], where[d] = int(edges[best, 1] - edges[best, 0]), int(edges[best, 0])
                 bitmap[d] = np.packbits(own).tobytes()
             return [pa.array(words.counts(), pa.int64()), pa.array(n_hit, pa.int64()),
-                    pa.array(items, pa.list_(pa.string())), pa.array(longest, pa.int64()),
-                    pa.array(where, pa.int64()), pa.array(bitmap, pa.binary())]
+                    pa.array(items, pa.list_(pa.string())),
+                    pa.array([-best[d][0] if d in best else 0 for d in range(n)], pa.int64()),
+                    *(pa.array([best[d][k] if d in best else None for d in range(n)], kind)
+                      for k, kind in ((1, pa.int64()), (2, pa.string()))), pa.array(bitmap, pa.binary())]
         return compute
 
     return map_texts(docs, measure, MATCHES, keep)
@@ -170,4 +191,4 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-        (F.col("n_hit") > 0).alias("contaminated"), "longest_match", "longest_at")
+        (F.col("n_hit") > 0).alias("contaminated"), "longest_match", "longest_at", "longest_item")

@@ -44,6 +44,36 @@ def test_matches_equal_brute_force(spark, texts, block_bytes):
     assert sorted(got, key=key) == sorted(expected(docs, items), key=key)
 
 
+def longest(text, items, size=10):
+    """Length, place and item of the longest verbatim match, word by word."""
+    w, found = words(text), []
+    for i, t in items:
+        own = words(t)
+        for a in range(len(w)):
+            for b in range(len(own)):
+                n = 0
+                while a + n < len(w) and b + n < len(own) and w[a + n] == own[b + n]:
+                    n += 1
+                if n and n >= min(size, len(own)):
+                    found.append((-n, a, str(i)))
+    best = min(found, default=(0, None, None))
+    return -best[0], best[1], best[2]
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 24, 60])
+def test_longest_match_is_verbatim_in_one_item(spark, block_bytes):
+    line = [f"w{k}" for k in range(40)]
+    items = [(1, " ".join(line[:14])), (2, " ".join(line[4:16])), (3, "x"), (4, "x"), (5, " ".join(line[20:31] * 2)),
+             (6, " ".join(line[:14]))]
+    docs = [" ".join(line), " ".join(line[2:18]), "a x x b", " ".join(line[20:31] * 3), " ".join(line[4:13]), None,
+            " ".join(line[5:15] + line[:12])]
+    found = decontaminate.benchmark_matches(
+        spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string"), block_bytes=block_bytes).collect()
+    assert {r.doc.doc_id: (r.longest_match, r.longest_at, r.longest_item) for r in found} == {
+        i: longest(t, items) for i, t in enumerate(docs)}
+
+
 def test_no_benchmark_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "some text", "x")], "doc_id long, text string, doc string")
     none = spark.createDataFrame([], "item_id long, text string")
