@@ -29,6 +29,7 @@ from pubsignal.llm.vocabulary import (
     byte_level_encoder,
     read_vocabulary,
     remembered,
+    special_token_encoder,
     vocabulary_path,
 )
 from pubsignal.llm.words import slices
@@ -82,17 +83,20 @@ def token_at(levels: list[dict[str, bytes]], position: int) -> int:
     return value
 
 
-def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int = END_ID) -> None:
+def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int = END_ID,
+                      plain: bool = False) -> None:
     """Tokenise ``docs`` (doc_id, text) into ``folder``; every document ends with ``end_id``.
 
-    ``vocabulary`` is a byte-level ``tokenizers`` file.  A null text is empty.
-    Documents without an id come first; those that share one are ordered by a
+    ``vocabulary`` is a byte-level ``tokenizers`` file.  A special token that is
+    written in a text gets its own id, as the library does it, or with ``plain``
+    the ids of ordinary text.  Ids of documents are whole numbers.  A null text
+    is empty.  Documents without an id come first; those that share one are ordered by a
     hash of their text.
     """
     source = read_vocabulary(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, before, segment = remembered(byte_level_encoder, source), 0, 0
+        tokens, before, segment = remembered(byte_level_encoder if plain else special_token_encoder, source), 0, 0
         for batch in batches:
             for rows, texts in slices(batch, batch.column(1)):
                 pieces = ByteLevelPieces(texts)

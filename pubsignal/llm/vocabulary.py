@@ -34,16 +34,21 @@ def read_vocabulary(path: str) -> bytes:
         return f.read()
 
 
-def byte_level_encoder(vocabulary: bytes) -> Callable[[list[str]], list[list[int]]]:
-    """Encode with a ``tokenizers`` JSON file; its special tokens are ordinary text."""
+def byte_level_encoder(vocabulary: bytes, plain: bool = True) -> Callable[[list[str]], list[list[int]]]:
+    """Encode with a ``tokenizers`` JSON file; its special tokens are ordinary text if ``plain``."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary.decode())
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = plain
     return lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
 
+def special_token_encoder(vocabulary: bytes) -> Callable[[list[str]], list[list[int]]]:
+    """Like :func:`byte_level_encoder`, but a special token written in a text becomes its own id."""
+    return byte_level_encoder(vocabulary, plain=False)
+
+
 def sentence_piece_encoder(vocabulary: bytes) -> Callable[[list[str]], list[list[int]]]:
     """Encode with a ``sentencepiece`` model file."""
     from sentencepiece import SentencePieceProcessor
