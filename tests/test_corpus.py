@@ -165,3 +165,26 @@ def test_classify_corpus_in_one_call(spark, sf001):
     n = preds.count()
     assert cm.agg(F.sum("n")).first()[0] == n
     assert acc.first().n_test == n
+
+
+def test_settings_equal_brute_force(spark, sf001, duck):
+    assert_matches(corpus.corpus_knn_settings(spark, sf001), duck, corpus.CORPUS_KNN_SETTINGS_SQL)
+
+
+def test_settings_of_tiny_corpora(spark):
+    schema = "doc_key string, label string, text string"
+    assert corpus.knn_settings(spark.createDataFrame([], schema)).count() == 0
+    # The only training document has no other to be classified by.
+    one = corpus.knn_settings(spark.createDataFrame([("1:1", "a", None)], schema), ks=(1, 3)).collect()
+    assert [(r.train_accuracy, r.test_accuracy) for r in one] == [(0, None)] * 4
+    assert [(r.sparse, r.k) for r in one if r.chosen] == [(0.7, 1)]
+
+
+def test_documents_have_no_vote_on_themselves(spark):
+    # Made-up vectors: b is nearest to a, and c to neither.
+    both = spark.createDataFrame([("a", "x", [0], [1.0]), ("b", "y", [0], [2.0]), ("c", "z", [0], [9.0])],
+                                 "doc_key string, label string, idx array<int>, val array<double>")
+    for rows in (1, 10):
+        found = classify.nearest_neighbour_votes(both.drop("label"), both, 1, [1, 2], block_rows=rows)
+        assert {(r.doc_key, r.k): r.predicted for r in found.collect()} == {
+            ("a", 1): "y", ("b", 1): "x", ("c", 1): "y", ("a", 2): "y", ("b", 2): "x", ("c", 2): "x"}
