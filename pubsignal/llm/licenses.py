@@ -18,24 +18,42 @@ from pubsignal.session import load_table
 
 # Names of licences, counted wherever they stand.
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-# Further notices, by the licence that they belong to.
+# Further names and notices, by the licence that they belong to.
 NOTICES = {
-    "permission is hereby granted free of charge": "mit",
-    "redistribution and use in source and binary forms": "bsd",
-    "bsd license": "bsd",
-    "lesser general public license": "lgpl",
-    "affero general public license": "agpl",
-    "mozilla public license": "mpl",
-    "cc by nc": "cc-by-nc",
-    "cc by sa": "cc-by-sa",
-    "cc by 4": "cc-by",
-    "creative commons attribution": "cc-by",
-    "all rights reserved": "proprietary",
+    "mit": ["permission is hereby granted free of charge", "mit licence", "expat license"],
+    "apache": ["apache 2 0 license", "apache software license", "apache licence"],
+    "bsd": ["redistribution and use in source and binary forms", "bsd license", "bsd licence", "bsd 2 clause",
+            "bsd 3 clause", "2 clause bsd", "3 clause bsd"],
+    "isc": ["isc license", "isc licence",
+            "permission to use copy modify and or distribute this software for any purpose"],
+    "zlib": ["zlib license", "zlib libpng license"],
+    "bsl": ["boost software license"],
+    "cc0": ["creative commons zero", "cc0 1 0", "cc0 license"],
+    "unlicense": ["unlicense", "this is free and unencumbered software released into the public domain"],
+    "cc-by": ["cc by 2", "cc by 3", "cc by 4", "creative commons attribution"],
+    "cc-by-sa": ["cc by sa", "creative commons attribution sharealike", "creative commons attribution share alike"],
+    "cc-by-nd": ["cc by nd", "creative commons attribution noderivatives", "creative commons attribution noderivs",
+                 "creative commons attribution no derivatives"],
+    "cc-by-nc": ["cc by nc", "creative commons attribution noncommercial",
+                 "creative commons attribution non commercial"],
+    "artistic": ["artistic license"],
+    "ofl": ["sil open font license", "open font license"],
+    "mpl": ["mozilla public license", "mpl 2 0"],
+    "epl": ["eclipse public license"],
+    "cddl": ["common development and distribution license"],
+    "eupl": ["european union public licence", "european union public license"],
+    "odbl": ["open database license"],
+    "lgpl": ["lesser general public license", "library general public license", "gnu lgpl", "lgpl v2", "lgpl v3",
+             "lgplv2", "lgplv3"],
+    "gpl": ["gnu gpl", "gpl v2", "gpl v3", "gplv2", "gplv3", "gpl license"],
+    "agpl": ["affero general public license", "gnu agpl", "agpl v3", "agplv3"],
+    "proprietary": ["all rights reserved"],
 }
 TAG = "spdx license identifier"
 # How freely text under a licence can be used, from 0 to 1; other licences count as UNKNOWN.
-FREEDOM = {"mit": 1.0, "apache": 1.0, "bsd": 1.0, "cc-by": 0.9, "mpl": 0.6, "lgpl": 0.5, "cc-by-sa": 0.5,
-           "gpl": 0.3, "agpl": 0.2, "cc-by-nc": 0.1, "proprietary": 0.0}
+FREEDOM = {"cc0": 1.0, "unlicense": 1.0, "mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0, "zlib": 1.0, "bsl": 1.0,
+           "cc-by": 0.9, "artistic": 0.8, "ofl": 0.8, "mpl": 0.6, "epl": 0.6, "cddl": 0.6, "lgpl": 0.5, "cc-by-sa": 0.5,
+           "eupl": 0.5, "odbl": 0.5, "gpl": 0.3, "agpl": 0.2, "cc-by-nd": 0.1, "cc-by-nc": 0.1, "proprietary": 0.0}
 UNKNOWN = 0.2
 
 _EXPRESSION = re.compile(r"SPDX-License-Identifier\W*?([(A-Za-z0-9][^\n\r]*)", re.IGNORECASE)
@@ -124,7 +142,9 @@ def find_licenses(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Per row, its words, the places of licence names, the licences found and their score.
 
     The score is how freely the text can be used under the strictest licence
-    found, and 0 if there is none.  Words are lower-cased runs of ASCII
+    found, and 0 if there is none.  A name inside a longer one, such as the
+    general public license in the lesser one, keeps its place and label but
+    doesn't count in the score.  Words are lower-cased runs of ASCII
     letters, digits and non-ASCII characters; a null text has none.
     """
 
@@ -132,29 +152,34 @@ def find_licenses(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
         import ahocorasick
 
         phrases = ahocorasick.Automaton()
-        for phrase in {**NAMES, **NOTICES, TAG: ""}:
+        labels = {**{phrase: label for label, known in NOTICES.items() for phrase in known}, **NAMES}
+        for phrase in [*labels, TAG]:
             phrases.add_word(f" {phrase} ", phrase)
         phrases.make_automaton()
 
         def one(raw: bytes) -> tuple:
             words = raw.translate(_PLAIN).split()
             line = f" {b' '.join(words).decode()} "
-            base, all_labels, scores, places, word, seen = set(), set(), [], [], 0, 0
-            tagged = False
+            base, places, word, seen = set(), [], 0, 0
+            tagged, outer = False, []
             for end, phrase in phrases.iter(line):
                 if phrase == TAG:
                     tagged = True
                     continue
-                label = NAMES.get(phrase) or NOTICES[phrase]
-                all_labels.add(label)
-                scores.append(FREEDOM[label])
+                begin = end - len(phrase) - 1
                 if phrase in NAMES:
-                    begin = end - len(phrase) - 1
                     # Matches come by their ends, so a start can lie before the last one.
                     word += line.count(" ", seen, begin) if begin >= seen else -line.count(" ", begin, seen)
                     seen = begin
                     places.append(word)
-                    base.add(label)
+                    base.add(labels[phrase])
+                # Of matches with one end, the longest comes first.
+                while outer and begin <= outer[-1][0] and end > outer[-1][1]:
+                    outer.pop()
+                if not outer or begin > outer[-1][0] and end > outer[-1][1]:
+                    outer.append((begin, end, labels[phrase]))
+            all_labels = base | {label for _, _, label in outer}
+            scores = [FREEDOM[label] for label in {label for _, _, label in outer}]
             if tagged:
                 for tag in _EXPRESSION.finditer(raw.decode()):
                     if value := _read(tag[1])[0]:

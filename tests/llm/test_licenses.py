@@ -51,6 +51,20 @@ def test_phrases_in_odd_texts(spark, texts):
     assert (tagged.labels, tagged.score) == ("cc-by,gpl,mit", 0.9)
 
 
+@pytest.mark.parametrize("notice, labels, score", [
+    ("BSD 3-Clause License", "bsd", 1.0), ("under the GNU GPL v3.", "gpl", 0.3), ("ISC License", "isc", 1.0),
+    ("Creative Commons Zero", "cc0", 1.0), ("Eclipse Public License 2.0", "epl", 0.6), ("The Unlicense", "unlicense", 1.0),
+    ("GNU Lesser General Public License", "gpl,lgpl", 0.5), ("GNU Affero General Public License", "agpl,gpl", 0.2),
+    ("GNU Lesser General Public License or General Public License", "gpl,lgpl", 0.3),
+    ("Creative Commons Attribution-NonCommercial 4.0", "cc-by-nc", 0.1), ("CC BY 4.0, CC-BY-SA", "cc-by,cc-by-sa", 0.5),
+    ("a licence to print money", "", 0.0),
+])
+def test_common_notices(spark, notice, labels, score):
+    # Made-up lines with the names of common licences.
+    row = licenses.find_licenses(spark.createDataFrame([(notice,)], "text string")).first()
+    assert (row.labels, row.score) == (labels, score)
+
+
 def test_licenses_of_the_tables(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
     rows = {r.doc_id: r for r in licenses.document_licenses(spark, sf001).collect()}
