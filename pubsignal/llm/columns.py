@@ -21,6 +21,7 @@ def field(name: str):
 
 def return_memory() -> None:
     """Give freed memory back to the system, as Spark keeps a Python worker for later tasks."""
+    pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU library only
     if trim:
         trim(0)

@@ -193,9 +193,17 @@ def _stored(measured: DataFrame) -> DataFrame:
 
 
 def keep_good_texts(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (text, lang and any others) that pass all rules, unchanged."""
-    judged = judge(_stored(measure_texts(docs)), F.col("doc.lang"))
-    return judged.where("kept").select(*[F.col("doc")[c].alias(c) for c in docs.columns])
+    """The rows of ``docs`` (text, lang and any others) that pass all rules, unchanged.
+
+    A verdict depends on text and language alone, so only hashes of these go
+    with the measures; texts stay in place unless very many are rejected.
+    """
+    text, language = F.coalesce("text", F.lit("")), F.coalesce("lang", F.lit(""))
+    hashes = [F.xxhash64(text, language), F.xxhash64(F.lit(1), text, language)]
+    measured = measure_texts(docs.select("text", language.alias("lang"), *[
+        h.alias(f"hash_{k}") for k, h in enumerate(hashes)]), keep=["lang", "hash_0", "hash_1"])
+    rejected = judge(_stored(measured), F.col("doc.lang")).where("not kept").select("doc.hash_0", "doc.hash_1").distinct()
+    return docs.join(rejected, (hashes[0] == rejected["hash_0"]) & (hashes[1] == rejected["hash_1"]), "left_anti")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
