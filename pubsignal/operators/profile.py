@@ -112,6 +112,39 @@ def merge_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
+# Items per level of a quantile sketch.  Ranks are then off by far less than 1% of
+# the values, also after merging; a full sketch takes some tens of kilobytes.
+SKETCH_SIZE = 4096
+
+
+def quantile_summaries(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """One mergeable summary per combination of ``keys`` and column: n and a quantile sketch.
+
+    Missing values are left out; a column without any present value under some
+    keys has no summary there.
+    """
+    values = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("pos"), F.lit(c).alias("feature"), _present(c).alias("x"))
+        for i, c in enumerate(cols)
+    ]))
+    return (
+        df.select(*keys, values.alias("v")).select(*keys, "v.*").where("x is not null")
+        .groupBy(*keys, "pos", "feature")
+        .agg(F.count("x").alias("n"), F.kll_sketch_agg_double("x", SKETCH_SIZE).alias("sketch"))
+    )
+
+
+def merged_quantiles(summaries: DataFrame, keys: list[str], percents: list[int]) -> DataFrame:
+    """Exact counts and approximate percentiles per ``keys``, from stored summaries alone."""
+    merged = summaries.groupBy(*keys).agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+    ranks = F.array(*[F.lit(p / 100) for p in percents])
+    found = F.arrays_zip(
+        F.array(*[F.lit(p) for p in percents]).alias("percent"),
+        F.kll_sketch_get_quantile_double("sketch", ranks).alias("value"))
+    return merged.select(*keys, "n", F.explode(found).alias("q")).select(*keys, "q.percent", "n", "q.value")
+
+
 def sample_moments(df: DataFrame, col: str) -> DataFrame:
     """n, exact decimal total, mean, sum of squared deviations, sample deviation."""
     x = F.col(col)

@@ -117,6 +117,20 @@ SELECT pos, feature, n, missing, mean, m2, stddev, min_value, max_value FROM ({_
 """
 
 
+def linkage_score_quantiles(spark: SparkSession, data_dir: str,
+                            percents: tuple[int, ...] = (1, 5, 25, 50, 75, 95, 99)) -> DataFrame:
+    """How each score is distributed among matches and among other pairs, to choose thresholds by.
+
+    Every block's summaries are stored, and the percentiles come from these
+    alone; a new block adds its own without any older line being read.
+    """
+    path = os.path.join(run_dir(spark, "linkage_quantiles"), "blocks")
+    profile.quantile_summaries(
+        linkage_records(spark, data_dir), ["block_id", "is_match"], LINKAGE_SCORES).write.parquet(path)
+    return profile.merged_quantiles(
+        spark.read.parquet(path), ["pos", "feature", "is_match"], list(percents))
+
+
 def linkage_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with the entity it belongs to: all records that matched pairs connect.
 

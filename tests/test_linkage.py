@@ -25,7 +25,7 @@ def test_profiles(spark, sf001, duck):
 
 JOBS = [linkage.linkage_records, linkage.linkage_match_counts, linkage.linkage_score_stats,
         linkage.linkage_stats_with_missing, linkage.linkage_block_profiles, linkage.linkage_merged_profile,
-        linkage.linkage_entities]
+        linkage.linkage_entities, linkage.linkage_score_quantiles]
 
 
 @pytest.mark.parametrize("bad", [
@@ -53,6 +53,40 @@ def test_entities_match_sql_and_follow_chains(spark, sf001, duck, tmp_path):
     assert got == {(3, 3, 4), (7, 3, 4), (8, 3, 4), (9, 3, 4), (5, 5, 1), (6, 6, 1)}
 
 
+def _assert_ranks(rows, values):
+    """Every percentile is within one percent of its rank among ``values`` by (pos, is_match)."""
+    last = {}
+    for r in sorted(rows, key=lambda r: (r.pos, r.is_match, r.percent)):
+        own = values[r.pos, r.is_match]
+        assert r.n == len(own)
+        assert sum(v < r.value for v in own) / r.n <= r.percent / 100 + 0.01
+        assert sum(v <= r.value for v in own) / r.n >= r.percent / 100 - 0.01
+        assert last.get((r.pos, r.is_match), r.value) <= r.value
+        last[r.pos, r.is_match] = r.value
+    assert len(rows) == 7 * len(values) and set(last) == set(values)
+
+
+def test_quantiles_keep_their_ranks(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        values = {}
+        for r in linkage.linkage_records(spark, folder).collect():
+            for pos, name in enumerate(lines.LINKAGE_SCORES):
+                if r[name] is not None:
+                    values.setdefault((pos, r.is_match), []).append(r[name])
+        _assert_ranks(linkage.linkage_score_quantiles(spark, folder).collect(), values)
+
+
+def test_quantiles_of_many_uneven_blocks(spark):
+    # 200,000 distinct values; one block holds half of them, the others are small and sorted.
+    x = spark.range(200_000).selectExpr(
+        "if(id % 2 = 0, 0, cast(id / 500 as int)) AS block_id", "true AS is_match", "sqrt(id) AS score")
+    summaries = profile.quantile_summaries(x, ["block_id", "is_match"], ["score"])
+    rows = profile.merged_quantiles(summaries, ["pos", "feature", "is_match"], [1, 5, 25, 50, 75, 95, 99]).collect()
+    _assert_ranks(rows, {(0, True): [k ** 0.5 for k in range(200_000)]})
+    empty = profile.quantile_summaries(x.limit(0), ["is_match"], ["score"])
+    assert profile.merged_quantiles(empty, ["pos"], [50]).count() == 0
+
+
 def test_match_model_tells_matches_apart(spark, sf001):
     rows = linkage.linkage_match_model(spark, sf001).collect()
     test_lines = linkage.with_pair_draw(linkage.linkage_records(spark, sf001)).where("draw >= 0.9")
