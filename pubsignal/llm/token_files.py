@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pubsignal.llm.columns import return_memory
 from pubsignal.llm.vocabulary import (
     BYTE_LEVEL_FILE,
     ByteLevelPieces,
@@ -109,6 +110,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
                     "n_tokens": len(ids), "doc_ids": rows.column(0).to_pylist(), "doc_tokens": count.tolist(),
                     "levels": encode_levels(ids)}], schema)
                 before, segment = before + len(ids), segment + 1
+        return_memory()
 
     schema = pa.schema([
         ("part", pa.int32()), ("segment", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()),

@@ -34,14 +34,24 @@ def read_vocabulary(path: str) -> bytes:
         return f.read()
 
 
-def byte_level_encoder(vocabulary: bytes, plain: bool = True) -> Callable[[list[str]], list[list[int]]]:
-    """Encode with a ``tokenizers`` JSON file; its special tokens are ordinary text if ``plain``."""
+@lru_cache(maxsize=1)
+def _byte_level_tokenizer(vocabulary: bytes):
+    """The tokenizer that all byte-level encoders of a Python worker share."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(vocabulary.decode())
-    tokenizer.encode_special_tokens = plain
-    return lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    return Tokenizer.from_str(vocabulary.decode())
+
+
+def byte_level_encoder(vocabulary: bytes, plain: bool = True) -> Callable[[list[str]], list[list[int]]]:
+    """Encode with a ``tokenizers`` JSON file; its special tokens are ordinary text if ``plain``."""
+    tokenizer = _byte_level_tokenizer(vocabulary)
+
+    def encode(pieces: list[str]) -> list[list[int]]:
+        tokenizer.encode_special_tokens = plain
+        return [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    return encode
 
 
 def special_token_encoder(vocabulary: bytes) -> Callable[[list[str]], list[list[int]]]:
