@@ -49,6 +49,21 @@ def test_top_k_leaves_out_known_items(spark):
     assert [(r.user_id, r.item_id) for r in found] == [(1, 5), (1, 12), (1, 19), (2, 6), (2, 13), (2, 20), (3, 29)]
 
 
+def test_top_k_stores_items_once_per_part(spark):
+    rng = np.random.default_rng(8)
+    users, items = (rng.normal(size=(n, 4)) * rng.random((n, 1)) for n in (120, 300))
+    items[7] = items[3]
+    frames = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, features array<double>")
+              for x in (users, items)]
+    found = recommend.top_k_by_factors(*frames, 5, block_rows=16, part_users=50)
+    # Pairs of blocks would store every block once for each block of the other side.
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.rdd.getNumPartitions() <= max(3, spark.sparkContext.defaultParallelism)
+    got = {(r.user_id, r["rank"]): r.item_id for r in found.collect()}
+    order = np.argsort(-(users @ items.T).round(12), axis=1, kind="stable")
+    assert got == {(u, r + 1): order[u, r] for u in range(120) for r in range(5)}
+
+
 def test_backtest(spark, sf001, duck):
     found = advertisers.site_recommendation_backtest(spark, sf001)
     columns = ["n_sites", "n_new_pairs", "popular_hits"]
