@@ -64,6 +64,14 @@ def test_top_k_stores_items_once_per_part(spark):
     assert got == {(u, r + 1): order[u, r] for u in range(120) for r in range(5)}
 
 
+def test_top_k_of_equal_scores_takes_the_smallest_ids(spark):
+    # The user without direction scores 0 with all items, however they are dealt out.
+    items = spark.createDataFrame([(i, [float(i % 5), 1.0]) for i in range(60)], "id long, features array<double>")
+    users = spark.createDataFrame([(1, [0.0, 0.0]), (2, [1.0, 0.0])], "id long, features array<double>")
+    found = recommend.top_k_by_factors(users, items, 3, block_rows=7, part_users=1).orderBy("user_id", "rank").collect()
+    assert [(r.user_id, r.item_id, r.score) for r in found] == [(1, 0, 0), (1, 1, 0), (1, 2, 0), (2, 4, 4), (2, 9, 4), (2, 14, 4)]
+
+
 def test_backtest(spark, sf001, duck):
     found = advertisers.site_recommendation_backtest(spark, sf001)
     columns = ["n_sites", "n_new_pairs", "popular_hits"]
