@@ -127,6 +127,25 @@ def test_neighbours_vote_with_ties(spark, k):
     assert {r.doc_key: (r.predicted, r.distance) for r in found.collect()} == want
 
 
+def test_repeated_blocks_stay_off_the_driver(spark):
+    # Made-up vectors, all different.
+    rows = spark.range(60).selectExpr("string(id) AS doc_key", "'x' AS label", "array(0) AS idx", "array(double(id * id)) AS val")
+    found = classify.nearest_neighbour_votes(rows.drop("label"), rows, 1, [1], block_rows=7)
+    assert found.count() == 60
+    found.collect()
+    assert "BroadcastHashJoin [r_sb" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_equal_vectors_are_compared_once(spark):
+    # Made-up vectors: 50 of each of four kinds, and one of a fifth.
+    rows = spark.range(201).selectExpr("string(id) AS doc_key", "if(id % 3 = 0, 'x', 'y') AS label", "array(0) AS idx",
+                                       "array(if(id = 200, 9D, double(id % 4 + 1))) AS val")
+    queries, refs, members = classify._fold_equal(rows.drop("label"), rows)
+    assert (queries.count(), refs.count(), members.count()) == (9, 9, 201)
+    found = {r.doc_key: (r.predicted, r.distance) for r in classify.nearest_neighbour_labels(rows.drop("label"), rows, 1).collect()}
+    assert len(found) == 201 and found["0"] == ("y", 0) and found["200"] == ("y", 25)
+
+
 def test_train_pruned_equals_brute_force(spark, sf001, duck):
     assert_matches(corpus.corpus_knn_train_pruned(spark, sf001), duck,
                    corpus.CORPUS_KNN_TRAIN_PRUNED_SQL)
