@@ -136,6 +136,14 @@ def test_repeated_blocks_stay_off_the_driver(spark):
     assert "BroadcastHashJoin [r_sb" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_tables_of_documents_stay_off_the_driver(spark):
+    # Made-up vectors, all different.
+    rows = spark.range(60).selectExpr("string(id) AS doc_key", "'x' AS label", "array(0) AS idx", "array(double(id * id)) AS val")
+    found = classify.nearest_neighbour_labels(rows.drop("label"), rows, 1)
+    assert len(found.collect()) == 60
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_equal_vectors_are_compared_once(spark):
     # Made-up vectors: 50 of each of four kinds, and one of a fifth.
     rows = spark.range(201).selectExpr("string(id) AS doc_key", "if(id % 3 = 0, 'x', 'y') AS label", "array(0) AS idx",
