@@ -64,6 +64,19 @@ def test_top_k_stores_items_once_per_part(spark):
     assert got == {(u, r + 1): order[u, r] for u in range(120) for r in range(5)}
 
 
+def test_parts_get_only_items_that_are_long_enough(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    users, items = rng.normal(size=(60, 2)), rng.normal(size=(2000, 2))
+    frames = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, features array<double>")
+              for x in (users, items)]
+    # Counts the rows that reach the parts instead of ranking them.
+    monkeypatch.setattr(recommend, "_meet_items", lambda k, block_rows: lambda batches: (
+        recommend.pa.RecordBatch.from_pydict({"user_id": [len(b)], "rank": recommend.pa.array([0], "int32"), "item_id": [0], "score": [0.0]})
+        for b in batches))
+    found = recommend.top_k_by_factors(*frames, 3, block_rows=16)
+    assert 60 < sum(r.user_id for r in found.collect()) < 60 + 2000
+
+
 def test_top_k_of_equal_scores_takes_the_smallest_ids(spark):
     # The user without direction scores 0 with all items, however they are dealt out.
     items = spark.createDataFrame([(i, [float(i % 5), 1.0]) for i in range(60)], "id long, features array<double>")
