@@ -144,6 +144,20 @@ def test_tables_of_documents_stay_off_the_driver(spark):
     assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def _joins_by_broadcast(spark, report):
+    # Made-up texts.
+    texts = spark.range(60).selectExpr("string(id) AS doc_key", "if(id % 2 = 0, 'x', 'y') AS label",
+                                       "repeat(if(id % 2 = 0, 'apple ', 'pear '), int(id % 7) + 1) AS text")
+    found = report(corpus.knn_predictions(texts), texts)
+    found.collect()
+    return [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "BroadcastHashJoin" in line]
+
+
+def test_confusion_matrix_broadcasts_no_documents(spark):
+    joins = _joins_by_broadcast(spark, classify.confusion_matrix)
+    assert all("BroadcastHashJoin [predicted" in line for line in joins), joins
+
+
 def test_equal_vectors_are_compared_once(spark):
     # Made-up vectors: 50 of each of four kinds, and one of a fifth.
     rows = spark.range(201).selectExpr("string(id) AS doc_key", "if(id % 3 = 0, 'x', 'y') AS label", "array(0) AS idx",
