@@ -158,6 +158,10 @@ def test_confusion_matrix_broadcasts_no_documents(spark):
     assert all("BroadcastHashJoin [predicted" in line for line in joins), joins
 
 
+def test_accuracy_broadcasts_no_documents(spark):
+    assert not _joins_by_broadcast(spark, lambda predictions, texts: classify.accuracy(predictions))
+
+
 def test_equal_vectors_are_compared_once(spark):
     # Made-up vectors: 50 of each of four kinds, and one of a fifth.
     rows = spark.range(201).selectExpr("string(id) AS doc_key", "if(id % 3 = 0, 'x', 'y') AS label", "array(0) AS idx",
