@@ -91,3 +91,22 @@ def test_candidates_are_a_falling_share_of_all_pairs(spark):
         unit = spark.createDataFrame(rows, "id long, term string, w double")
         shares.append(text_ops.cosine_candidates(unit, 0.5).count() / (n * (n - 1) / 2))
     assert shares[1] < 0.5 * shares[0] < 0.1
+
+
+def test_similar_pairs_store_vectors_and_not_their_shared_terms(spark):
+    import numpy as np
+    from pubsignal.operators.sparse_pairs import similar_pairs
+    rng = np.random.default_rng(5)
+    vectors = np.where(rng.random((90, 40)) < 0.3, rng.random((90, 40)), 0)
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    unit = spark.createDataFrame([(i, f"t{t}", float(w)) for i, v in enumerate(vectors) for t, w in enumerate(v) if w],
+                                 "id long, term string, w double")
+    products = vectors @ vectors.T
+    for part_rows in (1000, 20):
+        found = similar_pairs(unit, 0.4, part_rows)
+        # A join by term would have a row for every term that two vectors share.
+        assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+        got = {(r.a, r.b): r.cosine for r in found.collect()}
+        assert got.keys() == {(a, b) for a in range(90) for b in range(a + 1, 90) if products[a, b] >= 0.4} and got
+        assert all(abs(c - products[p]) < 1e-9 for p, c in got.items())
+    assert similar_pairs(unit.limit(0), 0.4).count() == 0
