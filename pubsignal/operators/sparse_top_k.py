@@ -4,6 +4,9 @@ Users are dealt into blocks.  A block meets the items in blocks too, one after
 the other, those that promise high scores first.  No item of a block can score
 more with a user than the product with the block's highest weight of each term,
 so users whose k best are already above that skip the whole block.
+
+Items that are sums of many vectors are added up where they are used: a task
+gets the vectors of a block's members, and then the users.
 """
 
 from __future__ import annotations
@@ -12,14 +15,17 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pubsignal.operators.indexing import indexed_with_count
 from pubsignal.session import checkpointed
 
 USER_BLOCK = 1024
 ITEM_BLOCK = 512
 DIGITS = 6
+# Most bytes of the sums of one block of items.
+SUM_BYTES = 128 << 20
 _ROWS = "ub int, ib int, ids array<bigint>, sizes array<int>, terms array<bigint>, weights array<double>, known array<array<bigint>>"
 
 
@@ -86,13 +92,17 @@ class _Block:
 
 
 def sparse_top_k(users: DataFrame, items: DataFrame, k: int, known: DataFrame | None = None,
-                 user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK) -> DataFrame:
+                 user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK, members: DataFrame | None = None) -> DataFrame:
     """The k items with the highest products for every user: (user_id, rank, item_id, score).
 
     ``users`` and ``items`` are weights (id, term, w), none below 0.  Scores are
     rounded to six decimals; only those above 0 count, and ties go to the
     smaller item.  Pairs (id, item_id) of ``known`` are left out before ranking.
+    With ``members`` (id, item_id), an item is the sum of its members' vectors
+    in ``items``, scaled to length 1.
     """
+    if members is not None:
+        return _top_k_of_sums(users, items, k, known, members, item_block)
     none = F.lit(None).cast("array<bigint>")
     user_vectors = _vectors(users).withColumn("known", none)
     if known is not None:
@@ -123,3 +133,62 @@ def sparse_top_k(users: DataFrame, items: DataFrame, k: int, known: DataFrame |
     columns = [c.split()[0] for c in _ROWS.split(", ")]
     rows = ub.select(columns).union(ib.select(columns)).repartition(n_users, "ub").sortWithinPartitions("ub", "ib")
     return rows.mapInPandas(run, "user_id bigint, rank int, item_id bigint, score double")
+
+
+def _best_sums(k: int, terms: int, size: int):
+    """Add up a block's items from their members, then rank them for every user."""
+    def run(batches):
+        block, sums, scaled = None, None, False
+        for pdf in batches:
+            found = []
+            for own, user, id_, places, at, weights in pdf.itertuples(index=False):
+                if own != block:
+                    block, sums, scaled = own, np.zeros((terms, size)), False
+                if not user:
+                    sums[np.ix_(at, places)] += weights[:, None]
+                    continue
+                if not scaled:
+                    length = np.sqrt(np.einsum("ij,ij->j", sums, sums))
+                    sums /= np.where(length > 0, length, 1)
+                    scaled = True
+                scores = (weights @ sums[at]).round(DIGITS)
+                if places is not None:
+                    scores[places] = 0
+                least = np.partition(scores, -k)[-k] if k < size else 0
+                best = np.flatnonzero((scores >= least) & (scores > 0))
+                best = best[np.argsort(-scores[best], kind="stable")[:k]]
+                found.append((id_, block, best, scores[best]))
+            if found:
+                n = [len(f[2]) for f in found]
+                yield pd.DataFrame({"user_id": np.repeat([f[0] for f in found], n), "block": np.repeat([f[1] for f in found], n),
+                                    "place": np.concatenate([f[2] for f in found]), "score": np.concatenate([f[3] for f in found])})
+    return run
+
+
+def _top_k_of_sums(users: DataFrame, items: DataFrame, k: int, known: DataFrame | None, members: DataFrame,
+                   item_block: int) -> DataFrame:
+    terms, n_terms = indexed_with_count(items.select("term").distinct(), ["term"], "at")
+    numbered, n_items = indexed_with_count(members.select("item_id").distinct(), ["item_id"], "n")
+    size = max(1, min(item_block, SUM_BYTES // (8 * max(n_terms, 1))))
+    # Small tables still get a task for every core.
+    blocks = max(1, math.ceil(n_items / size), min(users.sparkSession.sparkContext.defaultParallelism, math.ceil(n_items / 32)))
+    # Within a block, a smaller place means a smaller item.
+    numbered = numbered.select("item_id", F.pmod("n", F.lit(blocks)).cast("int").alias("block"), F.floor(F.col("n") / blocks).cast("int").alias("place"))
+
+    def vectors(weights):
+        own = F.collect_list(F.struct(F.col("at").cast("int").alias("at"), F.col("w").cast("double").alias("w")))
+        return weights.where("w <> 0").join(terms, "term").groupBy("id").agg(F.array_sort(own).alias("v"))
+
+    def places(pairs):
+        return pairs.join(numbered, "item_id").groupBy("id", "block").agg(F.array_sort(F.collect_set("place")).alias("places"))
+
+    everywhere = vectors(users).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    left_out = everywhere.withColumn("places", F.lit(None).cast("array<int>")) if known is None else everywhere.join(
+        places(known), ["id", "block"], "left")
+    rows = [df.select("block", F.lit(user).alias("user"), "id", "places", F.col("v.at").alias("at"), F.col("v.w").alias("weights"))
+            for user, df in ((False, places(members).join(vectors(items), "id")), (True, left_out))]
+    dealt = rows[0].union(rows[1]).repartitionById(blocks, "block").sortWithinPartitions("block", "user", "id")
+    best = dealt.mapInPandas(_best_sums(k, n_terms, math.ceil(n_items / blocks)), "user_id bigint, block int, place int, score double")
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "place", "block")
+    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).join(
+        numbered, ["block", "place"]).select("user_id", "rank", F.col("item_id").cast("bigint").alias("item_id"), "score")

@@ -120,10 +120,8 @@ def advertisers_by_description(spark: SparkSession, data_dir: str, k: int = 10)
     earns = checkpointed(relational.earning_publishers(
         *(load_table(spark, data_dir, t) for t in ("comm_aggr_month", "dim_website", "website"))))
     unit = checkpointed(_scaled(weights))
-    profiles = unit.join(earns, unit["id"] == earns["publisher_id"]).groupBy(
-        F.col("advertiser_cid").alias("id"), "term").agg(F.sum("w").alias("w"))
-    return sparse_top_k(unit, _scaled(checkpointed(profiles)), k, earns.select(
-        F.col("publisher_id").alias("id"), F.col("advertiser_cid").alias("item_id"))).select(
+    pairs = earns.select(F.col("publisher_id").alias("id"), F.col("advertiser_cid").alias("item_id"))
+    return sparse_top_k(unit, unit, k, pairs, members=pairs).select(
         F.col("user_id").alias("publisher_id"), "rank", F.col("item_id").alias("advertiser_cid"), "score")
 
 

@@ -123,3 +123,21 @@ def test_blocks_without_a_chance_are_skipped():
     assert users.scored == before
     users.meet([4], [1], [10], [0.9])
     assert users.items.tolist() == [[8], [4]]
+
+
+@pytest.mark.parametrize("item_block", [1000, 4])
+def test_items_can_be_sums_of_members(spark, item_block):
+    rng = np.random.default_rng(6)
+    users = np.where(rng.random((40, 30)) < 0.2, rng.integers(1, 4, (40, 30)) / 4, 0)
+    belongs = rng.random((40, 70)) < 0.15
+    belongs[:, 5] = belongs[:, 9]
+    weights = spark.createDataFrame([(i, f"t{t}", float(x)) for i, v in enumerate(users) for t, x in enumerate(v) if x], "id long, term string, w double")
+    members = spark.createDataFrame([(int(u), int(i)) for u, i in np.argwhere(belongs)], "id long, item_id long")
+    found = sparse_top_k(weights, weights, 4, members, item_block=item_block, members=members)
+    # Sums are made in the tasks that use them, not as a row per item and term.
+    assert "sum(w" not in found._jdf.queryExecution().optimizedPlan().toString()
+    sums = belongs.T @ users
+    scores = np.where(belongs, 0, users @ (sums / np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]).T).round(6)
+    got = {(r.user_id, r["rank"]): (r.item_id, r.score) for r in found.collect()}
+    order = np.argsort(-scores, axis=1, kind="stable")[:, :4]
+    assert got == {(u, rank + 1): (i, scores[u, i]) for u in range(40) for rank, i in enumerate(order[u]) if scores[u, i] > 0}
