@@ -34,6 +34,15 @@ class CharacterNet:
             "bias": np.zeros(1, np.float32),
         }
 
+    def numbers(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def set_numbers(self, numbers: np.ndarray) -> None:
+        ends = np.cumsum([w.size for w in self.weights.values()])[:-1]
+        for (name, w), own in zip(self.weights.items(), np.split(np.asarray(numbers, np.float32), ends)):
+            self.weights[name] = own.reshape(w.shape).copy()
+
     def _forward(self, codes: np.ndarray):
         w = self.weights
         embedded = w["characters"][codes]
@@ -48,8 +57,8 @@ class CharacterNet:
         parts = [self._forward(codes[k:k + batch])[3] for k in range(0, len(codes), batch)]
         return np.concatenate(parts) if parts else np.empty(0, np.float32)
 
-    def fit(self, codes: np.ndarray, labels: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 0.01):
-        """Minimise the logistic loss with Adam."""
+    def fit(self, codes: np.ndarray, labels: np.ndarray, counts: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 0.01):
+        """Minimise the logistic loss with Adam; ``counts`` says how much each row weighs, 1 on average."""
         w = self.weights
         mean = {k: np.zeros_like(v) for k, v in w.items()}
         square = {k: np.zeros_like(v) for k, v in w.items()}
@@ -59,7 +68,7 @@ class CharacterNet:
             for k in range(0, len(codes), batch):
                 rows = order[k:k + batch]
                 views, where, strongest, logit = self._forward(codes[rows])
-                error = (1 / (1 + np.exp(-logit)) - labels[rows]) / len(rows)
+                error = (1 / (1 + np.exp(-logit)) - labels[rows]) * counts[rows] / len(rows)
                 back = np.where(strongest > 0, error[:, None] * w["output"], 0)
                 chosen = np.take_along_axis(views, where[:, :, None], 1)
                 characters = np.zeros_like(w["characters"])

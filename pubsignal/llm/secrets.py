@@ -7,12 +7,15 @@ labelled findings takes them for one.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
+from copy import deepcopy
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from pubsignal.llm.character_cnn import CharacterNet, encode
 from pubsignal.llm.columns import map_texts
 from pubsignal.llm.words import Texts
-from pubsignal.session import load_table, run_dir
+from pubsignal.session import checkpointed, load_table, run_dir
 
 # In the order in which spans with the same start are listed.
 RULES = {
@@ -44,8 +47,9 @@ LENGTH = BEFORE + INSIDE + AFTER
 STEP = INSIDE // 2
 # Parts judged at once.
 _PARTS = 4096
-# Labelled findings of either kind used to train the network, at most.
-TRAINING_ROWS = 4000
+# Findings that one task trains on.  Several tasks train side by side and average their weights after each round.
+TRAINING_ROWS = 16_384
+ROUNDS = 4
 # Share of held-out secrets that the threshold must let through.
 RECALL = 0.98
 # From this probability on a candidate is reported in any case.
@@ -122,35 +126,68 @@ class Judge(NamedTuple):
         return 1 / (1 + np.exp(-(self.scale * _strongest(self.network, windows) + self.offset)))
 
 
-def train_judge(labelled: DataFrame, rows: int = TRAINING_ROWS, recall: float = RECALL) -> Judge | None:
-    """Fit on up to ``rows`` findings of either label, chosen by hash; None if one label is missing.
-
-    The network learns from the first LENGTH characters of a window.  A quarter is held out.  On it, the answers are calibrated to probabilities,
-    and the threshold is LIKELY, or lower if finding ``recall`` of the secrets
-    takes that.
+def _fit(findings: DataFrame, balance: dict[bool, float]) -> CharacterNet:
+    """Train on all (window, secret), in parts that start each round from the average of the last."""
+    parts = max(1, math.ceil(findings.count() / TRAINING_ROWS))
+    dealt = findings.select(F.pmod(F.xxhash64("window"), F.lit(parts)).alias("part"), F.substring("window", 1, LENGTH).alias("window"), "secret")
+    network = CharacterNet()
+    for _ in range(ROUNDS if parts > 1 else 1):
+        def train(rows: pd.DataFrame) -> pd.DataFrame:
+            own = deepcopy(network)
+            rows = rows.sort_values(["window", "secret"])
+            labels = rows["secret"].to_numpy(np.float32)
+            counts = np.where(labels == 1, balance[True], balance[False]).astype(np.float32)
+            own.fit(encode(rows["window"].tolist(), LENGTH), labels, counts, epochs=12 if parts == 1 else 1)
+            return pd.DataFrame({"place": np.arange(len(own.numbers())), "weight": own.numbers(), "n": len(rows)})
+
+        trained = dealt.groupBy("part").applyInPandas(train, "place int, weight double, n long")
+        average = trained.groupBy("place").agg((F.sum(F.col("weight") * F.col("n")) / F.sum("n")).alias("weight")).orderBy("place")
+        network.set_numbers(np.array([r.weight for r in average.collect()]))
+    return network
+
+
+def _answers(findings: DataFrame, network: CharacterNet) -> pd.DataFrame:
+    """How many findings (window, secret, n) of either label get which answer, in steps of 0.01."""
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            logit = np.floor(_strongest(network, rows["window"].tolist()).clip(-50, 50) * 100)
+            yield pd.DataFrame({"logit": logit.astype(int), "secret": rows["secret"], "n": rows["n"]})
+
+    counted = findings.mapInPandas(answer, "logit int, secret boolean, n long").groupBy("logit", "secret").agg(F.sum("n").alias("n"))
+    return pd.DataFrame([tuple(r) for r in counted.orderBy("logit", "secret").collect()], columns=["logit", "secret", "n"])
+
+
+def train_judge(labelled: DataFrame, recall: float = RECALL) -> Judge | None:
+    """Fit on all labelled findings (window, secret); None if one label is missing.
+
+    The network learns from the first LENGTH characters of every different
+    window, and both labels weigh the same.  A quarter is held out.  On it, the
+    answers are calibrated to probabilities, and the threshold is LIKELY, or
+    lower if finding ``recall`` of the secrets takes that.
     """
-    chosen = []
-    for secret in (True, False):
-        own = labelled.where(F.col("secret") == secret).orderBy(F.xxhash64("window"), "window").limit(rows)
-        chosen += [(r.window, secret) for r in own.collect()]
-    labels = np.array([s for _, s in chosen], np.float32)
-    if len(set(labels)) < 2:
+    held = F.pmod(F.crc32("window"), F.lit(4)) == 0
+    findings = checkpointed(labelled.where("window is not null and secret is not null").groupBy("window", "secret").agg(
+        F.count("*").alias("n")).withColumn("held", held))
+    sizes = {(r.held, r.secret): r["count"] for r in findings.groupBy("held", "secret").count().collect()}
+    if len({secret for _, secret in sizes}) < 2:
         return None
-    codes = encode([w for w, _ in chosen], LENGTH)
-    order = np.random.default_rng(5).permutation(len(codes))
-    held, fit = order[:len(order) // 4], order[len(order) // 4:]
-    held = held if len(set(labels[held])) == 2 else order
-    network = CharacterNet().fit(codes[fit], labels[fit])
-    logit, truth = _strongest(network, [chosen[k][0] for k in held]), labels[held]
+    apart = len(sizes) == 4
+    fit = findings.where("not held") if apart else findings
+    n = {s: sum(c for (h, secret), c in sizes.items() if secret == s and not (apart and h)) for s in (True, False)}
+    network = _fit(fit.select("window", "secret"), {s: sum(n.values()) / (2 * n[s]) for s in n})
+
+    answers = _answers(findings.where("held") if apart else findings, network)
+    logit, truth = answers["logit"].to_numpy() / 100, answers["secret"].to_numpy(bool)
+    share = answers["n"] / answers.groupby("secret")["n"].transform("sum") / 2
     scale, offset = 1.0, 0.0
     for _ in range(200):
-        error = 1 / (1 + np.exp(-(scale * logit + offset))) - truth
-        # A little pull towards 1 keeps the scale finite when both labels are apart.
-        scale, offset = scale - 0.05 * ((error * logit).mean() + 0.01 * (scale - 1)), offset - 0.05 * error.mean()
-    judge = Judge(network, float(scale), float(offset), 0.0)
-    ranked = np.sort(1 / (1 + np.exp(-(scale * logit[truth == 1] + offset))))
-    lowest = ranked[int((1 - recall) * len(ranked))]
-    return judge._replace(threshold=min(LIKELY, float(lowest)))
+        error = (1 / (1 + np.exp(-(scale * logit + offset))) - truth) * share
+        # A little pull towards 1 keeps the scale finite when both labels are apart.  A higher answer never means less.
+        scale = max(0.01, scale - 0.05 * ((error * logit).sum() + 0.01 * (scale - 1)))
+        offset -= 0.05 * error.sum()
+    missed = np.cumsum(2 * share[truth])
+    lowest = logit[truth][np.searchsorted(missed, 1 - recall, side="right")]
+    return Judge(network, float(scale), float(offset), min(LIKELY, float(1 / (1 + np.exp(-(scale * lowest + offset))))))
 
 
 SPANS = "array<struct<start:long,rank:int,kind:string,end:long,probability:double>>"
