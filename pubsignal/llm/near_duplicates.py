@@ -188,16 +188,32 @@ def _fits_in_length(n: Column, m: Column, percent: int) -> Column:
     return 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
 
+def _most_uncounted(n: Column, m: Column) -> Column:
+    """Two sets that are alike share more of their rare n-grams than this."""
+    return F.floor(F.least(n, m) / _SHARE)
+
+
+def _early_enough(place_a: Column, place_b: Column, n: Column, m: Column, percent: int) -> Column:
+    """Positional filter for every n-gram shared, not only the first.
+
+    The k-th n-gram that two alike sets share has all but k - 1 of those in
+    common from its place on.  So this holds for as many of them as the count
+    filter asks for, and later ones needn't be counted.
+    """
+    return F.least(n - place_a, m - place_b) >= least_overlap(n, m, percent) - _most_uncounted(n, m)
+
+
 def _may_be_alike(shared: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets (a, b) that can be alike, from a row for every rare n-gram that they share.
+    """Pairs of sets (a, b) that can be alike, from rows for the rare n-grams that they share.
 
-    Rows have the sizes n_a and n_b and the places of the n-gram, place_a and
-    place_b.  Adds ``count``, the number of rows.  This is the count filter, and
-    the positional filter at the first n-gram shared.
+    A row stands for so many ``grams``, and has the sizes n_a and n_b and the
+    places of the first of these n-grams, place_a and place_b.  Adds ``count``,
+    that of all n-grams.  This is the count filter, and the positional filter at
+    the first n-gram shared.
     """
     pairs = shared.groupBy("a", "b", "n_a", "n_b").agg(
-        F.count("*").alias("count"), F.min("place_a").alias("place_a"), F.min("place_b").alias("place_b"))
-    return pairs.where((F.col("count") > F.floor(F.least("n_a", "n_b") / _SHARE)) & (
+        F.sum("grams").alias("count"), F.min("place_a").alias("place_a"), F.min("place_b").alias("place_b"))
+    return pairs.where((F.col("count") > _most_uncounted(F.col("n_a"), F.col("n_b"))) & (
         F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
         >= least_overlap(F.col("n_a"), F.col("n_b"), percent)))
 
@@ -264,6 +280,28 @@ def _store(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def pairs_across_groups(members: DataFrame, parity: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Pairs of sets (a, b) of different groups that share rare n-grams, as :func:`_may_be_alike` takes them.
+
+    ``members`` has the sets of every n-gram: (gram, set, n, place, group).
+    Copied passages have many n-grams that just the same sets have.  These are
+    matched as one, so a pair gets a row for each such bundle, not for each n-gram.
+    """
+    # Should two bundles get the same hash, some pairs are compared in vain and none is lost.
+    bundles = members.groupBy("gram").agg(F.bit_xor(F.xxhash64("set")).alias("bundle"))
+    bundled = members.join(bundles, "gram").groupBy("bundle", "set", "n", "group").agg(
+        F.min("place").alias("place"), F.count("*").alias("grams")).join(parity, "set")
+    a, b = bundled.alias("a"), bundled.alias("b")
+    n, m = F.col("a.n"), F.col("b.n")
+    return a.join(b, (F.col("a.bundle") == F.col("b.bundle")) & (F.col("a.group") != F.col("b.group")) & (
+        F.col("a.set") > F.col("b.set")) & _fits_in_length(n, m, percent) & _early_enough(
+        F.col("a.place"), F.col("b.place"), n, m, percent) & _parity_fits(
+        F.col("a.parity"), F.col("b.parity"), n, m, percent)).select(
+        *[F.col(f"{side}.{c}").alias(name) for side in "ab" for c, name in (
+            ("set", side), ("n", f"n_{side}"), ("place", f"place_{side}"))],
+        F.least("a.grams", "b.grams").alias("grams"))
+
+
 def alike_sets(docs: DataFrame, each: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Pairs of sets of ``docs`` that are alike, enough of them to connect all that are.
 
@@ -280,7 +318,7 @@ def alike_sets(docs: DataFrame, each: DataFrame, percent: int = PERCENT) -> Data
     # Each set with the hub that it shares most rare n-grams with.
     close = _may_be_alike(shared.where(_fits_in_length(F.col("n"), F.col("hub_n"), percent)).select(
         F.col("set").alias("a"), F.col("hub").alias("b"), F.col("n").alias("n_a"), F.col("hub_n").alias("n_b"),
-        F.col("place").alias("place_a"), F.col("hub_place").alias("place_b")), percent)
+        F.col("place").alias("place_a"), F.col("hub_place").alias("place_b"), F.lit(1).alias("grams")), percent)
     nearest = close.groupBy(F.col("a").alias("set")).agg(F.max_by("b", F.struct("count", "b")).alias("hub"))
     tried = _store(_suffix_filter(nearest.select(F.greatest("set", "hub").alias("a"), F.least("set", "hub").alias("b"))
                                   .distinct(), sets, percent), "pairs")
@@ -295,16 +333,9 @@ def alike_sets(docs: DataFrame, each: DataFrame, percent: int = PERCENT) -> Data
     mixed = shared.join(shared.where("set_group <> hub_group").select("gram").distinct(), "gram", "left_semi")
     either = F.array(F.struct("set", "n", "place", F.col("set_group").alias("group")), F.struct(
         F.col("hub").alias("set"), F.col("hub_n").alias("n"), F.col("hub_place").alias("place"), F.col("hub_group").alias("group")))
-    members = mixed.select("gram", F.explode(either).alias("m")).select("gram", "m.*").distinct().join(
-        sets.select("set", "parity"), "set")
-    a, b = members.alias("a"), members.alias("b")
-    across = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.group") != F.col("b.group")) & (
-        F.col("a.set") > F.col("b.set")) & _fits_in_length(F.col("a.n"), F.col("b.n"), percent) & _parity_fits(
-        F.col("a.parity"), F.col("b.parity"), F.col("a.n"), F.col("b.n"), percent))
-    pairs = _may_be_alike(across.select(*[
-        F.col(f"{side}.{c}").alias(name) for side in "ab" for c, name in (
-            ("set", side), ("n", f"n_{side}"), ("place", f"place_{side}"))]), percent).select("a", "b").join(
-        tried, ["a", "b"], "left_anti")
+    members = mixed.select("gram", F.explode(either).alias("m")).select("gram", "m.*").distinct()
+    across = pairs_across_groups(members, sets.select("set", "parity"), percent)
+    pairs = _may_be_alike(across, percent).select("a", "b").join(tried, ["a", "b"], "left_anti")
     return links.union(verify(_store(_suffix_filter(pairs, sets, percent), "pairs"), known, percent))
 
 
