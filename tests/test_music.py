@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import bruteforce as bf
 from compare import assert_matches, assert_same_rows, rows_of_spark
 from pubsignal.operators import aliases as alias_ops
+from pubsignal.operators import recommend
 from pubsignal.plans import music
 from pubsignal.sources import lines
 
@@ -184,3 +185,14 @@ def test_top_k_small_blocks(spark):
         best = sorted((-sum(x * y for x, y in zip(fu, fi[a])), a) for a in fi)[:4]
         want += [(u, r + 1, a, float(-s)) for r, (s, a) in enumerate(best)]
     assert_same_rows(got, want)
+
+
+def test_fixed_factors_are_made_once_per_id(spark, sf001):
+    plays = spark.createDataFrame([(1, 7), (1, 8), (2, 7), (None, 8), (2, None), (1, 7)], "user_id long, artist_id long")
+    rows = recommend.fixed_scores(plays, plays, "user_id", "artist_id").withColumns({
+        "u": recommend.fixed_factors(F.col("user_id"), "u"), "i": recommend.fixed_factors(F.col("artist_id"), "i")}).collect()
+    assert len(rows) == 6
+    assert all(r.score == sum(a * b for a, b in zip(r.u, r.i)) for r in rows)
+    plan = music.play_pair_scores_fixed(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    hashing = [line for line in plan.splitlines() if "md5" in line]
+    assert hashing and not any("user_id" in line and "artist_id" in line for line in hashing)
