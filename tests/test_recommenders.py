@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from bruteforce import negatives
 from compare import assert_matches
 from pubsignal.operators import evaluate, recommend
 from pubsignal.plans import advertisers, music
@@ -123,3 +124,22 @@ def test_every_new_site_of_a_known_category_is_served(spark, sf001):
     sites = advertisers.publishers.recent_site_categories(spark, sf001, "2015-08-01 00:00:00", 10).collect()
     want = {(r.site_id, r.category_id) for r in sites if r.category_id in known}
     assert {(r.site_id, r.category_id) for r in recs.collect()} == want and want
+
+
+def test_negatives_need_few_more_draws_than_positives(spark, monkeypatch):
+    # Made-up positives: user 0 has none but item 0 left to draw, user 4 repeats one, and there are missing ids.
+    rows = [(u, i) for u, n in ((0, 59), (1, 40), (2, 20), (3, 1)) for i in range(1, n + 1)] + [(4, 7), (4, 7), (4, None), (None, 5)]
+    pos = spark.createDataFrame(rows, "user_id bigint, item_id bigint")
+    items = spark.createDataFrame([(i,) for i in range(60)], "item_id bigint")
+    draw_range, made = evaluate._draw_range, []
+    monkeypatch.setattr(evaluate, "_draw_range", lambda *args: made.append(draw_range(*args)) or made[-1])
+    got = {}
+    for r in evaluate.sample_negatives(pos, items).collect():
+        got.setdefault(r.user_id, []).append((r.draw, r.item_id))
+    own = {u: {i for v, i in rows if v == u} for u in range(5)}
+    want = {u: draws for u, draws in negatives(own, list(range(60))).items() if draws}
+    assert {u: sorted(draws) for u, draws in got.items()} == want
+    # 122 different positives of known users; only those who drew one of their own draw on.
+    assert made[0].count() == 122
+    again = {r.user_id for r in made[1].select("user_id").distinct().collect()}
+    assert again == {u for u, draws in want.items() if u and draws[-1][0] >= len(own[u])} | {0}
