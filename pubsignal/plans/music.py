mean_auc_fixed: store the split of plays without play counts

Symptom: Two fifths of the shuffle came from joining all plays with the artist aliases, and a third of that was play counts.
Evidence: The split is checkpointed with every column, so the count went through the join and to disk, though only training on it needs it.
Fix: Pairs and their side of the split are stored; play_model_auc, which trains on the counts, asks for them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1147 -> 985 s, shuffle 3.18 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.26 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 440 -> 373 MB; at 6 GB of input CPU 6151 -> 4328 s, shuffle 26.94 -> 13.94 GB, spill 0.03 -> 0.03 GB, read 2.04 -> 1.55 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 1015 -> 1015 MB; with hot keys, at 1 GB of input CPU 1305 -> 868 s, shuffle 2.55 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.29 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 407 -> 306 MB.

@@ -183,9 +183,10 @@ def negative_samples(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
     return _validation_and_negatives(spark, data_dir, seed)[2]
 
 
-def _validation_and_negatives(spark, data_dir, seed):
-    # The split feeds training, positives and the catalogue: materialise it once.
-    split = checkpointed(play_split(spark, data_dir, seed=seed))
+def _validation_and_negatives(spark, data_dir, seed, *more):
+    # The split feeds training, positives and the catalogue: materialise it once,
+    # with no columns but ``more`` beyond the pairs and their side.
+    split = checkpointed(play_split(spark, data_dir, seed=seed).select("user_id", "artist_id", *more, "split"))
     positives = split.where(F.col("split") == "validation").select("user_id", "artist_id")
     negatives = evaluate.sample_negatives(positives, split, seed, "user_id", "artist_id")
     return split, positives, negatives
@@ -317,7 +318,7 @@ def named_recommendations(spark: SparkSession, data_dir: str, users: list[int] |
 def play_model_auc(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Held-out mean per-user AUC of the play-count model trained on the
     training split only."""
-    split, positives, negatives = _validation_and_negatives(spark, data_dir, seed)
+    split, positives, negatives = _validation_and_negatives(spark, data_dir, seed, "play_count")
     train = split.where(F.col("split") == "train").withColumn(
         "rating", F.col("play_count").cast("double"))
     model = fit_play_model(train, seed)

@@ -196,3 +196,11 @@ def test_fixed_factors_are_made_once_per_id(spark, sf001):
     plan = music.play_pair_scores_fixed(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     hashing = [line for line in plan.splitlines() if "md5" in line]
     assert hashing and not any("user_id" in line and "artist_id" in line for line in hashing)
+
+
+def test_auc_stores_plays_without_their_count(spark, sf001, monkeypatch):
+    stored = []
+    keep = music.checkpointed
+    monkeypatch.setattr(music, "checkpointed", lambda df: stored.append(df.columns) or keep(df))
+    music.auc_per_user_fixed(spark, sf001)
+    assert stored == [["user_id", "artist_id", "split"]]
