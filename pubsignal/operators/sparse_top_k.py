@@ -182,9 +182,12 @@ def _top_k_of_sums(users: DataFrame, items: DataFrame, k: int, known: DataFrame
     def places(pairs):
         return pairs.join(numbered, "item_id").groupBy("id", "block").agg(F.array_sort(F.collect_set("place")).alias("places"))
 
-    everywhere = vectors(users).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    left_out = everywhere.withColumn("places", F.lit(None).cast("array<int>")) if known is None else everywhere.join(
-        places(known), ["id", "block"], "left")
+    # Known items join the users before these are copied to every block.
+    by_block = F.map_from_entries(F.collect_list(F.struct("block", "places"))).alias("known")
+    alone = vectors(users).withColumn("known", F.lit(None).cast("map<int, array<int>>")) if known is None else vectors(users).join(
+        places(known).groupBy("id").agg(by_block), "id", "left")
+    left_out = alone.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn(
+        "places", F.col("known")[F.col("block")])
     rows = [df.select("block", F.lit(user).alias("user"), "id", "places", F.col("v.at").alias("at"), F.col("v.w").alias("weights"))
             for user, df in ((False, places(members).join(vectors(items), "id")), (True, left_out))]
     dealt = rows[0].union(rows[1]).repartitionById(blocks, "block").sortWithinPartitions("block", "user", "id")

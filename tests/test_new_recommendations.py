@@ -141,3 +141,14 @@ def test_items_can_be_sums_of_members(spark, item_block):
     got = {(r.user_id, r["rank"]): (r.item_id, r.score) for r in found.collect()}
     order = np.argsort(-scores, axis=1, kind="stable")[:, :4]
     assert got == {(u, rank + 1): (i, scores[u, i]) for u in range(40) for rank, i in enumerate(order[u]) if scores[u, i] > 0}
+
+
+def test_known_items_join_users_before_blocks(spark):
+    # Made-up rows: a repeated pair, a member without a vector, and missing ids.
+    weights = spark.createDataFrame([(1, "a", 1.0), (2, "a", 1.0), (3, "b", 1.0), (None, "a", 1.0)], "id long, term string, w double")
+    pairs = spark.createDataFrame([(1, 10), (1, 10), (2, 11), (3, 12), (9, 13), (None, 10)], "id long, item_id long")
+    found = sparse_top_k(weights, weights, 2, pairs, item_block=1, members=pairs)
+    # Joined by block, every vector would be shuffled once more for each of the blocks.
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftOuter" in line]
+    assert joins and not any("block" in line for line in joins)
+    assert {tuple(r) for r in found.collect()} == {(1, 1, 11, 1.0), (2, 1, 10, 1.0), (None, 1, 10, 1.0), (None, 2, 11, 1.0)}
